@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import duckdb
 import pytest
@@ -12,6 +13,10 @@ from wattline.session import build_session
 from wattline.sources.tables import TABLE_NAMES, table_path
 
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 def data_root(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 

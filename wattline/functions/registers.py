@@ -28,6 +28,9 @@ DEC = "decimal(18,3)"
 # order of precedence; each prefers the lowest value, NULL last. The stated
 # rule stops at pwr; the register values settle rows equal in all of those.
 TIE_COLUMNS = ("ingested_at", "id", "pwr", "net", "p1", "p2", "n1", "n2", "gas")
+# Picking a whole stored row also settles rows that differ only in the
+# rarely filled pulse, gas-stamp and water columns.
+ROW_TIE_COLUMNS = (*TIE_COLUMNS, "ts0", "cs0", "ps0", "gts", "wtr", "wts", "uid")
 
 
 def _reversed(name: str, dtype: str) -> Column:
@@ -39,10 +42,10 @@ def _reversed(name: str, dtype: str) -> Column:
     return F.bitwise_not(c)
 
 
-def earliest_key(dtypes: dict[str, str] | None = None) -> Column:
+def earliest_key(dtypes: dict[str, str] | None = None, ties=TIE_COLUMNS) -> Column:
     """Ordering whose minimum is the earliest reading, ties by representative."""
     fields = [F.col("tm").alias("tm")]
-    for i, c in enumerate(_present(dtypes)):
+    for i, c in enumerate(_present(dtypes, ties)):
         fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
     return F.struct(*fields)
 
@@ -65,9 +68,9 @@ def _types(dtypes: dict[str, str] | None) -> dict[str, str]:
     return _READINGS_TYPES if dtypes is None else dtypes
 
 
-def _present(dtypes: dict[str, str] | None) -> list[str]:
+def _present(dtypes: dict[str, str] | None, ties=TIE_COLUMNS) -> list[str]:
     types = _types(dtypes)
-    return [c for c in TIE_COLUMNS if c in types]
+    return [c for c in ties if c in types]
 
 
 def representative_order() -> list[Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.registers import (
-    TIE_COLUMNS, VALUE_COLUMNS, earliest_key, null_safe_differs,
+    ROW_TIE_COLUMNS, TIE_COLUMNS, VALUE_COLUMNS, earliest_key, null_safe_differs,
 )
 
 KEY = ("meter_id", "tm")
@@ -24,7 +24,8 @@ def representative_rows(df: DataFrame, cols: list[str] | None = None) -> DataFra
     cols = [c for c in (cols or df.columns) if c not in KEY]
     vals = F.struct(*[F.col(c).alias(c) for c in cols])
     return (df.filter(F.col("tm").isNotNull())
-            .groupBy(*KEY).agg(F.min_by(vals, earliest_key(dict(df.dtypes))).alias("_r"))
+            .groupBy(*KEY).agg(F.min_by(vals, earliest_key(dict(df.dtypes), ROW_TIE_COLUMNS))
+                               .alias("_r"))
             .select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 

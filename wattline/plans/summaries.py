@@ -116,7 +116,9 @@ SELECT * EXCLUDE (rep_rank) FROM (
   SELECT *, row_number() OVER (PARTITION BY meter_id, tm
             ORDER BY ingested_at NULLS LAST, id NULLS LAST, pwr NULLS LAST,
                      net NULLS LAST, p1 NULLS LAST, p2 NULLS LAST, n1 NULLS LAST,
-                     n2 NULLS LAST, gas NULLS LAST) AS rep_rank
+                     n2 NULLS LAST, gas NULLS LAST, ts0 NULLS LAST, cs0 NULLS LAST,
+                     ps0 NULLS LAST, gts NULLS LAST, wtr NULLS LAST, wts NULLS LAST,
+                     uid NULLS LAST) AS rep_rank
   FROM readings WHERE tm IS NOT NULL)
 WHERE rep_rank = 1
 """
