@@ -37,3 +37,27 @@ def test_no_insertable_column_fails(spark):
     schema = T.StructType([T.StructField("id", T.LongType())])
     with pytest.raises(ValueError):
         q.insertable_columns_of(spark, schema, ("id",))
+
+
+def test_policies(spark, root_small):
+    from wattline.operators.replica import ReplicaConflict, resolve
+    local, remote = q.readings(spark, root_small), q.replica_readings(spark, root_small)
+    n = q.replica_conflicts(spark, root_small).count()
+    assert n > 0
+    assert {r.winner for r in resolve(local, remote, "keep_local").collect()} == {"local"}
+    assert {r.winner for r in resolve(local, remote, "apply_remote").collect()} == {"remote"}
+    assert resolve(local, remote, "last_update_wins").count() == n
+    with pytest.raises(ReplicaConflict):
+        resolve(local, remote, "fail")
+    assert resolve(local, local, "fail").count() == 0
+
+
+def test_fail_policy_job_writes_then_raises(spark, root_small):
+    from wattline.operators.replica import ReplicaConflict
+    from wattline.plans.jobs import check_replica_agreement
+    from wattline.session import new_work_dir
+    out = new_work_dir(spark, "conflicts")
+    local, remote = q.readings(spark, root_small), q.replica_readings(spark, root_small)
+    with pytest.raises(ReplicaConflict):
+        check_replica_agreement(spark, local, remote, out)
+    assert spark.read.parquet(out).count() == q.replica_conflicts(spark, root_small).count()

@@ -29,3 +29,13 @@ CASES = [
 def test_matches_sql(spark, root_mid, root_odd, fn, sql, scale):
     root = root_mid if scale == "mid" else root_odd
     assert_same(fn(spark, root), duck_for(root), sql)
+
+
+@pytest.mark.parametrize("tz", [None, "Europe/Amsterdam"])
+def test_month_is_rolled_up_days(spark, root_odd, tz):
+    from tests.compare import spark_rows
+    from wattline.operators.summaries import roll_up, summarize
+    from wattline.sources.tables import readings
+    r = readings(spark, root_odd)
+    assert spark_rows(roll_up(summarize(r, "day", tz), "day", "month")) == \
+        spark_rows(summarize(r, "month", tz))

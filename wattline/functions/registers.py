@@ -83,17 +83,17 @@ def first_last_aggs(cols: tuple[str, ...] | list[str],
     """Two aggregates carrying each column's value at the earliest and the
     latest reading of the group (NULLs in those rows are kept, not skipped).
     ``dtypes`` names the input's columns when it is not a readings table."""
-    vals = F.struct(*[F.col(c).alias(c) for c in cols])
-    return [F.min_by(vals, earliest_key(dtypes)).alias("_first"),
-            F.max_by(vals, latest_key(dtypes)).alias("_last")]
+    vals = F.struct(*[F.col(c).alias(c) for c in cols]).alias("v")
+    return [F.min(F.struct(earliest_key(dtypes).alias("k"), vals)).alias("_first"),
+            F.max(F.struct(latest_key(dtypes).alias("k"), vals)).alias("_last")]
 
 
 def unpack_first_last(cols: tuple[str, ...] | list[str]) -> list[Column]:
     """Columns ``first_x, last_x`` for each ``x`` from :func:`first_last_aggs`."""
     out: list[Column] = []
     for c in cols:
-        out.append(F.col(f"_first.{c}").alias(f"first_{c}"))
-        out.append(F.col(f"_last.{c}").alias(f"last_{c}"))
+        out.append(F.col(f"_first.v.{c}").alias(f"first_{c}"))
+        out.append(F.col(f"_last.v.{c}").alias(f"last_{c}"))
     return out
 
 

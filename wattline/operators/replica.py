@@ -22,11 +22,11 @@ def representative_rows(df: DataFrame, cols: list[str] | None = None) -> DataFra
     """One row per ``(meter_id, tm)`` with non-NULL ``tm``: the earliest
     ``ingested_at``, then lowest ``id`` (NULL last), then lowest ``pwr``."""
     cols = [c for c in (cols or df.columns) if c not in KEY]
-    vals = F.struct(*[F.col(c).alias(c) for c in cols])
+    vals = F.struct(*[F.col(c).alias(c) for c in cols]).alias("v")
+    key = earliest_key(dict(df.dtypes), ROW_TIE_COLUMNS).alias("k")
     return (df.filter(F.col("tm").isNotNull())
-            .groupBy(*KEY).agg(F.min_by(vals, earliest_key(dict(df.dtypes), ROW_TIE_COLUMNS))
-                               .alias("_r"))
-            .select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in cols]))
+            .groupBy(*KEY).agg(F.min(F.struct(key, vals)).alias("_r"))
+            .select(*KEY, *[F.col(f"_r.v.{c}").alias(c) for c in cols]))
 
 
 def missing_rows(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -69,12 +69,31 @@ def conflicts(local: DataFrame, remote: DataFrame) -> DataFrame:
         F.col("r_ingested_at").alias("remote_ingested_at"))
 
 
-def resolve_last_update_wins(local: DataFrame, remote: DataFrame,
-                             cols=VALUE_COLUMNS) -> DataFrame:
-    """For conflicting keys, the surviving row: the remote one when it was
-    stored later, else the local one (ties stay local)."""
+class ReplicaConflict(RuntimeError):
+    """Raised by the fail policy when the two nodes disagree on a key."""
+
+
+POLICIES = ("fail", "keep_local", "apply_remote", "last_update_wins")
+
+
+def resolve(local: DataFrame, remote: DataFrame, policy: str = "last_update_wins",
+            cols=VALUE_COLUMNS) -> DataFrame:
+    """For conflicting keys, the surviving row under ``policy``: keep the
+    local row, apply the remote one, or let the later ``ingested_at`` win
+    (ties stay local). The fail policy raises when any conflict exists."""
+    if policy not in POLICIES:
+        raise ValueError(f"unknown policy {policy!r}")
     cmp = compare(local, remote).filter(F.col("differs"))
-    remote_wins = F.col("r_ingested_at") > F.col("l_ingested_at")
+    if policy == "fail":
+        if not cmp.isEmpty():
+            raise ReplicaConflict("the nodes disagree on at least one key")
+        policy = "keep_local"
+    if policy == "keep_local":
+        remote_wins = F.lit(False)
+    elif policy == "apply_remote":
+        remote_wins = F.lit(True)
+    else:
+        remote_wins = F.col("r_ingested_at") > F.col("l_ingested_at")
     pick = {c: F.when(remote_wins, F.col(f"r_{c}")).otherwise(F.col(f"l_{c}"))
             for c in (*cols, "ingested_at")}
     return cmp.select(*KEY, F.when(remote_wins, "remote").otherwise("local").alias("winner"),
@@ -82,6 +101,10 @@ def resolve_last_update_wins(local: DataFrame, remote: DataFrame,
                                                    "ingested_at")])
 
 
+def resolve_last_update_wins(local: DataFrame, remote: DataFrame) -> DataFrame:
+    return resolve(local, remote, "last_update_wins")
+
+
 def diff_summary(local: DataFrame, remote: DataFrame) -> DataFrame:
     """Per meter: keys only on the source, only on the replica, on both
     alike, and on both with different values."""

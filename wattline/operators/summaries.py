@@ -51,8 +51,8 @@ def roll_up(summary: DataFrame, from_col: str = "day", to_unit: str = "month",
     coarse = F.date_trunc(to_unit.upper(), F.col(from_col))
     if is_ntz:
         coarse = coarse.cast("timestamp_ntz")
-    first = F.struct(*[F.col(f"first_{c}").alias(c) for c in cols])
-    last = F.struct(*[F.col(f"last_{c}").alias(c) for c in cols])
+    first = F.struct(F.struct(*[F.col(f"first_{c}").alias(c) for c in cols]).alias("v"))
+    last = F.struct(F.struct(*[F.col(f"last_{c}").alias(c) for c in cols]).alias("v"))
     out = (summary.withColumn(to_col, coarse)
            .groupBy(*keys, to_col)
            .agg(F.min_by(first, F.col(from_col)).alias("_first"),

@@ -175,6 +175,17 @@ def sync_both_ways(spark: SparkSession, a_path: str, b_path: str,
     return to_b.unionByName(to_a)
 
 
+def check_replica_agreement(spark: SparkSession, local: DataFrame, remote: DataFrame,
+                            out_path: str) -> DataFrame:
+    """Fail policy: write every key whose local and remote rows disagree to
+    ``out_path``, then raise :class:`replica.ReplicaConflict` if there is any."""
+    found = _materialise(replica.conflicts(local, remote))
+    found.write.mode("overwrite").parquet(out_path)
+    if not found.isEmpty():
+        raise replica.ReplicaConflict(f"conflicting keys listed in {out_path}")
+    return found
+
+
 def backfill_row_ids(spark: SparkSession, path: str, node: str = "A") -> DataFrame:
     """Give rows without ``id`` new ids after the current maximum (and their
     uid), rewriting the table; existing ids stay. Returns the changed rows."""
