@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.periods import bucket, current_bucket, in_range, shift_wall, utc_bounds
 from wattline.functions.registers import (
-    SUMMARY_REGISTERS, dec, delta, export_usage, import_usage,
+    SUMMARY_REGISTERS, dec, delta, import_usage,
 )
 from wattline.operators.summaries import balance, first_last, summarize
 from wattline.plans.params import AS_OF, TZ
@@ -83,6 +83,7 @@ def top_importers(readings_df: DataFrame, month_start, tz: str | None, n: int =
     usage = first_last(rows, ["meter_id", "month"], ("p1", "p2"))
     ranked = (usage.select("meter_id", import_usage(True).alias("from_net"))
               .orderBy(F.col("from_net").desc(), F.col("meter_id").asc()).limit(n))
+    # Only the n rows kept by the top-k reach this unpartitioned window.
     w = Window.orderBy(F.col("from_net").desc(), F.col("meter_id").asc())
     return ranked.select(F.row_number().over(w).alias("rank"), "meter_id", "from_net")
 
