@@ -1,18 +1,18 @@
 """Comparing and reconciling two copies of the readings table.
 
 Rows are matched on ``(meter_id, tm)``; rows with NULL ``tm`` match nothing.
-Each side is first reduced to one representative row per key (a partial
-aggregate), which leaves both sides hash-partitioned on the key, so the
-full outer join that compares them needs no further shuffle.
+Each side is first reduced to one representative row per key (a rank over
+the key), which leaves both sides hash-partitioned on the key, so the full
+outer join that compares them needs no further shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.registers import (
-    ROW_TIE_COLUMNS, TIE_COLUMNS, VALUE_COLUMNS, earliest_key, null_safe_differs,
+    ROW_TIE_COLUMNS, TIE_COLUMNS, VALUE_COLUMNS, null_safe_differs,
 )
 
 KEY = ("meter_id", "tm")
@@ -20,13 +20,18 @@ KEY = ("meter_id", "tm")
 
 def representative_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per ``(meter_id, tm)`` with non-NULL ``tm``: the earliest
-    ``ingested_at``, then lowest ``id`` (NULL last), then lowest ``pwr``."""
+    ``ingested_at``, then lowest ``id`` (NULL last), then lowest ``pwr``.
+
+    Keys are nearly unique, so a map-side partial aggregate would shrink
+    nothing; a rank over ``(meter_id, tm)`` shuffles each row once and
+    leaves the result hash-partitioned on the key for the joins after it."""
     cols = [c for c in (cols or df.columns) if c not in KEY]
-    vals = F.struct(*[F.col(c).alias(c) for c in cols]).alias("v")
-    key = earliest_key(dict(df.dtypes), ROW_TIE_COLUMNS).alias("k")
+    order = [F.col(c).asc_nulls_last() for c in ROW_TIE_COLUMNS if c in df.columns]
+    w = Window.partitionBy(*KEY).orderBy(*order)
     return (df.filter(F.col("tm").isNotNull())
-            .groupBy(*KEY).agg(F.min(F.struct(key, vals)).alias("_r"))
-            .select(*KEY, *[F.col(f"_r.v.{c}").alias(c) for c in cols]))
+            .withColumn("_rank", F.row_number().over(w))
+            .filter(F.col("_rank") == 1)
+            .select(*KEY, *cols))
 
 
 def missing_rows(source: DataFrame, target: DataFrame) -> DataFrame:
