@@ -117,13 +117,13 @@ def dedupe_readings(spark: SparkSession, readings: DataFrame, out_path: str,
                     undated_path: str) -> DataFrame:
     """Compact readings to one row per ``(meter_id, tm)`` (the representative
     row), partitioned by the UTC date of ``tm``; rows without a time are set
-    aside in ``undated_path``. Returns the compacted table read back."""
-    readings.filter(F.col("tm").isNull()).write.mode("overwrite").parquet(undated_path)
+    aside in ``undated_path``. Both are new tables: an existing path is an
+    error, never overwritten. Returns the compacted table read back."""
+    readings.filter(F.col("tm").isNull()).write.mode("errorifexists").parquet(undated_path)
     compact = replica.representative_rows(readings).select(*READINGS_SCHEMA.fieldNames())
     dated = store.clustered(compact.withColumn("tm_date", F.to_date("tm")), "tm_date",
                             "meter_id", "tm")
-    (dated.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("tm_date").parquet(out_path))
+    dated.write.mode("errorifexists").partitionBy("tm_date").parquet(out_path)
     return read_readings(spark, out_path).select(*READINGS_SCHEMA.fieldNames())
 
 
@@ -180,7 +180,7 @@ def check_replica_agreement(spark: SparkSession, local: DataFrame, remote: DataF
     """Fail policy: write every key whose local and remote rows disagree to
     ``out_path``, then raise :class:`replica.ReplicaConflict` if there is any."""
     found = _materialise(replica.conflicts(local, remote))
-    found.write.mode("overwrite").parquet(out_path)
+    found.write.mode("errorifexists").parquet(out_path)
     if not found.isEmpty():
         raise replica.ReplicaConflict(f"conflicting keys listed in {out_path}")
     return found

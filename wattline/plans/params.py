@@ -7,7 +7,7 @@ output is reproducible. Call the operators directly for another clock.
 
 from datetime import datetime, timezone
 
-# The reference moment of the packaged reports, and the site zone.
+# The reporting moment of the packaged reports, and the site zone.
 AS_OF = datetime(2024, 11, 15, 12, 0, 0, tzinfo=timezone.utc)
 TZ = "Europe/Amsterdam"
 # Dashboard range of the average-power and status-grid panels.
