@@ -189,3 +189,23 @@ def test_ingest_rerun_adds_nothing(spark, root_small):
     assert again.count() == 0
     quarantined = spark.read.parquet(f"{work}/q")
     assert quarantined.count() == quarantined.select("seq").distinct().count() > 0
+
+
+def test_dense_ids_with_step(spark):
+    from wattline.operators.ids import derive_uid, with_dense_ids
+    df = spark.range(0, 50, numPartitions=4).withColumnRenamed("id", "k")
+    out = derive_uid(with_dense_ids(df, 101, step=2), "B").collect()
+    assert sorted(r.id for r in out) == list(range(101, 201, 2))
+    assert all(r.uid == f"B{r.id}" for r in out)
+
+
+def test_bucket_bounds_keep_empty_buckets(spark):
+    from wattline.operators.reports import bucket_bounds
+    rows = [reading(1, t("2024-03-29 05:00")), reading(1, t("2024-03-29 20:00")),
+            reading(1, t("2024-03-31 06:00"))]
+    meters = spark.createDataFrame([(2,)], "meter_id long")
+    starts = [dt.datetime(2024, 3, 29), dt.datetime(2024, 3, 30), dt.datetime(2024, 3, 31)]
+    got = {(r.meter_id, r.time.day): (r.min_tm, r.max_tm)
+           for r in bucket_bounds(frame(spark, rows), meters, starts, "day", None).collect()}
+    assert len(got) == 6 and got[(1, 30)] == (None, None) and got[(2, 29)] == (None, None)
+    assert got[(1, 29)] == (dt.datetime(2024, 3, 29, 5), dt.datetime(2024, 3, 29, 20))

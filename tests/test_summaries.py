@@ -21,6 +21,8 @@ CASES = [
     (q.fleet_monthly_usage, q.FLEET_MONTHLY_USAGE_SQL),
     (q.top_importers_month, q.TOP_IMPORTERS_MONTH_SQL),
     (q.latest_summary_days, q.LATEST_SUMMARY_DAYS_SQL),
+    (q.hourly_usage_local, q.HOURLY_USAGE_LOCAL_SQL),
+    (q.daily_peak_power, q.DAILY_PEAK_POWER_SQL),
 ]
 
 

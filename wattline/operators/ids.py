@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low bits
 
 
-def with_dense_ids(df: DataFrame, start: int, col: str = "id") -> DataFrame:
-    """``df`` with ``col`` set to distinct ids ``start .. start + n - 1``."""
+def with_dense_ids(df: DataFrame, start: int, col: str = "id", step: int = 1) -> DataFrame:
+    """``df`` with ``col`` set to distinct ids ``start, start + step, ...``
+    (``n`` of them). ``step=2`` gives one node odd and another even ids."""
     spark = df.sparkSession
     stable = df.checkpoint(eager=True)
     tagged = stable.select("*", F.spark_partition_id().alias("_pid"),
@@ -30,4 +31,10 @@ def with_dense_ids(df: DataFrame, start: int, col: str = "id") -> DataFrame:
     within = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     out = tagged.join(F.broadcast(table), "_pid")
     rest = [c for c in stable.columns if c != col]
-    return out.select(*rest, (F.lit(start) + F.col("_offset") + within).alias(col))
+    rank = F.col("_offset") + within
+    return out.select(*rest, (F.lit(start) + rank * F.lit(step)).alias(col))
+
+
+def derive_uid(df: DataFrame, prefix: str, id_col: str = "id", col: str = "uid") -> DataFrame:
+    """Node-tagged id: ``prefix`` followed by the decimal id; NULL when the id is."""
+    return df.withColumn(col, F.concat(F.lit(prefix), F.col(id_col).cast("string")))

@@ -43,6 +43,19 @@ def usage_grid(readings: DataFrame, meters: DataFrame | None,
     return attach(grid, measures, ["meter_id", "time"])
 
 
+def bucket_bounds(readings: DataFrame, meters: DataFrame | None, starts: list[datetime],
+                  unit: str, tz: str | None) -> DataFrame:
+    """Earliest and latest reading time per meter and bucket for the listed
+    buckets; empty buckets stay, with NULL bounds. The range join of a
+    bucket table against readings becomes a computed bucket key."""
+    lo, hi = utc_bounds(starts[0], starts[-1], unit, tz)
+    rows = readings.filter(in_range("tm", lo, hi)).withColumn("time", bucket("tm", unit, tz))
+    bounds = rows.groupBy("meter_id", "time").agg(F.min("tm").alias("min_tm"),
+                                                  F.max("tm").alias("max_tm"))
+    grid = period_grid(meter_keys(readings, meters), starts, tz)
+    return attach(grid, bounds, ["meter_id", "time"])
+
+
 def months_of_year(as_of: datetime, tz: str | None) -> list[datetime]:
     """The twelve month starts of the (local) year holding ``as_of``."""
     here = current_bucket(as_of, "month", tz)

@@ -17,7 +17,7 @@ from wattline.functions.periods import (
     UTC, bucket_literal, in_range, shift_wall, utc_bounds, whole_buckets_inside,
 )
 from wattline.operators import replica
-from wattline.operators.ids import with_dense_ids
+from wattline.operators.ids import derive_uid, with_dense_ids
 from wattline.operators.summaries import summarize
 from wattline.session import checkpoint_root, use_utc
 from wattline.sources import store
@@ -143,8 +143,7 @@ def _max_id(df: DataFrame) -> int:
 def _with_target_ids(rows: DataFrame, target: DataFrame, node: str) -> DataFrame:
     """Fresh ids after the target's largest, and the node-tagged uid."""
     rows = rows.drop("id", "uid")
-    out = with_dense_ids(rows, _max_id(target) + 1)
-    return out.withColumn("uid", F.concat(F.lit(node), F.col("id").cast("string")))
+    return derive_uid(with_dense_ids(rows, _max_id(target) + 1), node)
 
 
 def sync_missing_rows(spark: SparkSession, source: DataFrame, target_path: str,
@@ -191,8 +190,7 @@ def backfill_row_ids(spark: SparkSession, path: str, node: str = "A") -> DataFra
     uid), rewriting the table; existing ids stay. Returns the changed rows."""
     table = read_readings(spark, path)
     start = _max_id(table) + 1
-    filled = with_dense_ids(table.filter(F.col("id").isNull()), start)
-    filled = filled.withColumn("uid", F.concat(F.lit(node), F.col("id").cast("string")))
+    filled = derive_uid(with_dense_ids(table.filter(F.col("id").isNull()), start), node)
     filled = _materialise(filled.select(*READINGS_SCHEMA.fieldNames()))
     whole = _materialise(table.filter(F.col("id").isNotNull()).unionByName(filled))
     store.replace_table(whole, path)

@@ -205,3 +205,44 @@ SELECT meter_id, rn, day, first_p1, last_p1, first_n1, last_n1 FROM (
   FROM s)
 WHERE rn <= 10
 """
+
+
+# ------------------------------------------------------ load profiles ----
+
+def hourly_usage_local(spark: SparkSession, root: str) -> DataFrame:
+    """Import and export per meter and local clock hour (the load profile),
+    from the first and last reading of each hour; NULLs propagate. Usage
+    between two hours' readings is counted in neither, as for days."""
+    s = summarize(readings(spark, root), "hour", TZ, cols=("p1", "p2", "n1", "n2"))
+    s = s.withColumnRenamed("hour", "time")
+    return s.select("meter_id", "time",
+                    import_usage(False).alias("import_kwh"),
+                    dec(delta("n1") + delta("n2")).alias("export_kwh"))
+
+
+def daily_peak_power(spark: SparkSession, root: str) -> DataFrame:
+    """Highest and lowest instantaneous power per meter and UTC day, with the
+    earliest time the peak was seen (one partial aggregate)."""
+    r = readings(spark, root).filter(F.col("tm").isNotNull() & F.col("pwr").isNotNull())
+    peak = F.struct(F.col("pwr").alias("p"), (-F.unix_micros("tm")).alias("t"), F.col("tm"))
+    return (r.groupBy("meter_id", F.date_trunc("DAY", "tm").alias("day"))
+            .agg(F.max(peak).alias("_peak"), F.min("pwr").alias("min_pwr"))
+            .select("meter_id", "day", F.col("_peak.p").alias("max_pwr"),
+                    F.col("_peak.tm").alias("max_pwr_at"), "min_pwr"))
+
+
+HOURLY_USAGE_LOCAL_SQL = f"""
+WITH s AS ({_summary_sql("date_trunc('hour', timezone('Europe/Amsterdam', tm))", "time",
+                         ("p1", "p2", "n1", "n2"))})
+SELECT meter_id, time,
+  CAST((last_p1 - first_p1) + (last_p2 - first_p2) AS DECIMAL(18,3)) AS import_kwh,
+  CAST((last_n1 - first_n1) + (last_n2 - first_n2) AS DECIMAL(18,3)) AS export_kwh
+FROM s
+"""
+
+DAILY_PEAK_POWER_SQL = """
+SELECT meter_id, timezone('UTC', date_trunc('day', timezone('UTC', tm))) AS day,
+  max(pwr) AS max_pwr, arg_min(tm, struct_pack(p := -pwr, t := tm)) AS max_pwr_at,
+  min(pwr) AS min_pwr
+FROM readings WHERE tm IS NOT NULL AND pwr IS NOT NULL GROUP BY ALL
+"""
