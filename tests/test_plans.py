@@ -58,3 +58,20 @@ def test_newest_rows_are_limited_before_the_shuffle(spark, root_small):
 def test_summary_is_one_shuffle(spark, root_small):
     text = plan(summaries.daily_summary(spark, root_small), "simple")
     assert text.count("Exchange") == 1
+
+
+def test_dated_readings_prune_folders(spark, root_small):
+    from wattline.plans import jobs
+    from wattline.plans.params import AS_OF, TZ
+    from wattline.operators import reports
+    from wattline.session import new_work_dir
+    from wattline.sources.tables import meters, read_table, readings
+    work = new_work_dir(spark, "dated")
+    jobs.dedupe_readings(spark, readings(spark, root_small), f"{work}/readings.parquet",
+                         f"{work}/undated")
+    dated = read_table(spark, work, "readings", dated=True)
+    text = plan(reports.last_n_days(dated, meters(spark, root_small), AS_OF, TZ))
+    assert "PartitionFilters: [isnotnull(tm_date" in text and "tm_date" in text
+    flat = reports.last_n_days(readings(spark, root_small), meters(spark, root_small), AS_OF, TZ)
+    got = reports.last_n_days(dated, meters(spark, root_small), AS_OF, TZ)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, flat.collect()))

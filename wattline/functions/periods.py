@@ -123,6 +123,23 @@ def in_range(tm: Column | str, lo: datetime | None, hi: datetime | None) -> Colu
     return cond
 
 
+# Date partition column of a readings table laid out by UTC date of tm.
+DATE_PARTITION = "tm_date"
+
+
+def range_filter(df, lo: datetime | None, hi: datetime | None, col: str = "tm"):
+    """``df`` restricted to ``lo <= col < hi``. When the table is partitioned
+    by the UTC date of ``tm`` the same bounds are put on that column too, so
+    Spark lists and reads only the date folders in range."""
+    cond = in_range(col, lo, hi)
+    if col == "tm" and DATE_PARTITION in df.columns:
+        if lo is not None:
+            cond = cond & (F.col(DATE_PARTITION) >= F.lit(_as_utc(lo).date()))
+        if hi is not None:
+            cond = cond & (F.col(DATE_PARTITION) <= F.lit(_as_utc(hi).date()))
+    return df.filter(cond)
+
+
 def bucket_literal(start: datetime, tz: str | None) -> Column:
     """A bucket start as a column literal of the matching type."""
     if tz is None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.periods import (
-    bucket, bucket_literal, current_bucket, in_range, period_starts, utc_bounds,
+    bucket, bucket_literal, current_bucket, period_starts, range_filter, utc_bounds,
 )
 from wattline.functions.registers import (
     dec, export_usage, import_usage, signed_delta,
@@ -29,7 +29,7 @@ def period_usage(readings: DataFrame, starts: list[datetime], unit: str,
                  tz: str | None, cols=USAGE_REGISTERS) -> DataFrame:
     """First/last per ``(meter_id, time)`` for the listed buckets only."""
     lo, hi = utc_bounds(starts[0], starts[-1], unit, tz)
-    rows = (readings.filter(in_range("tm", lo, hi))
+    rows = (range_filter(readings, lo, hi)
             .withColumn("time", bucket("tm", unit, tz)))
     return first_last(rows, ["meter_id", "time"], cols)
 
@@ -49,7 +49,7 @@ def bucket_bounds(readings: DataFrame, meters: DataFrame | None, starts: list[da
     buckets; empty buckets stay, with NULL bounds. The range join of a
     bucket table against readings becomes a computed bucket key."""
     lo, hi = utc_bounds(starts[0], starts[-1], unit, tz)
-    rows = readings.filter(in_range("tm", lo, hi)).withColumn("time", bucket("tm", unit, tz))
+    rows = range_filter(readings, lo, hi).withColumn("time", bucket("tm", unit, tz))
     bounds = rows.groupBy("meter_id", "time").agg(F.min("tm").alias("min_tm"),
                                                   F.max("tm").alias("max_tm"))
     grid = period_grid(meter_keys(readings, meters), starts, tz)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.periods import (
-    UTC, bucket_literal, in_range, shift_wall, utc_bounds, whole_buckets_inside,
+    UTC, bucket_literal, range_filter, shift_wall, utc_bounds, whole_buckets_inside,
 )
 from wattline.operators import replica
 from wattline.operators.ids import derive_uid, with_dense_ids
@@ -82,7 +82,7 @@ def absent_from(rows: DataFrame, existing: DataFrame) -> DataFrame:
         return rows.limit(0)
     start = datetime.fromtimestamp(lo / 1e6, UTC) - timedelta(seconds=1)
     end = datetime.fromtimestamp(hi / 1e6, UTC) + timedelta(seconds=1)
-    probe = existing.filter(in_range("tm", start, end)).select("meter_id", "tm")
+    probe = range_filter(existing, start, end).select("meter_id", "tm")
     return rows.join(probe, ["meter_id", "tm"], "left_anti")
 
 
@@ -237,7 +237,7 @@ def refresh_summary(spark: SparkSession, readings: DataFrame, path: str, as_of:
     if span is not None:
         first, last = span
         b0, b1 = utc_bounds(first, last, unit, tz)
-        fresh = summarize(readings.filter(in_range("tm", b0, b1)), unit, tz)
+        fresh = summarize(range_filter(readings, b0, b1), unit, tz)
         col = BUCKET[unit]
         fresh = fresh.filter((F.col(col) >= bucket_literal(first, tz))
                              & (F.col(col) <= bucket_literal(last, tz)))

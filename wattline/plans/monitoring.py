@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.periods import UTC
+from wattline.functions.periods import range_filter
 from wattline.operators import sequences
 from wattline.operators.grid import meter_keys
 from wattline.plans.params import AS_OF, POWER_INTERVAL, POWER_RANGE
@@ -94,8 +94,7 @@ def duplicate_reading_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_readings(spark: SparkSession, root: str) -> DataFrame:
     """Every reading from seven days before the reporting moment onwards."""
-    lo = AS_OF - timedelta(days=7)
-    return readings(spark, root).filter(F.col("tm") >= F.lit(lo.astimezone(UTC)))
+    return range_filter(readings(spark, root), AS_OF - timedelta(days=7), None)
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:

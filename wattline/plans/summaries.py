@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.periods import bucket, current_bucket, in_range, shift_wall, utc_bounds
+from wattline.functions.periods import bucket, current_bucket, range_filter, shift_wall, utc_bounds
 from wattline.functions.registers import (
     SUMMARY_REGISTERS, dec, delta, import_usage,
 )
@@ -79,7 +79,7 @@ def top_importers(readings_df: DataFrame, month_start, tz: str | None, n: int =
     """The ``n`` meters importing most in one month, ranked from 1; ties go
     to the lower meter id. The top-k is planned as a bounded sort."""
     lo, hi = utc_bounds(month_start, month_start, "month", tz)
-    rows = readings_df.filter(in_range("tm", lo, hi)).withColumn("month", bucket("tm", "month", tz))
+    rows = range_filter(readings_df, lo, hi).withColumn("month", bucket("tm", "month", tz))
     usage = first_last(rows, ["meter_id", "month"], ("p1", "p2"))
     ranked = (usage.select("meter_id", import_usage(True).alias("from_net"))
               .orderBy(F.col("from_net").desc(), F.col("meter_id").asc()).limit(n))

@@ -75,14 +75,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema."""
+def read_table(spark: SparkSession, root: str, name: str, dated: bool = False) -> DataFrame:
+    """Read one stored table with its declared schema. ``dated`` marks a
+    readings table laid out in ``tm_date=...`` folders (as compaction writes
+    it); the partition column is then part of the schema so date filters
+    prune folders."""
     use_utc(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    schema = SCHEMAS[name]
+    if dated:
+        schema = T.StructType(schema.fields + [T.StructField("tm_date", T.DateType(), True)])
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def readings(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "readings")
+def readings(spark: SparkSession, root: str, dated: bool = False) -> DataFrame:
+    return read_table(spark, root, "readings", dated)
 
 
 def replica_readings(spark: SparkSession, root: str) -> DataFrame:
