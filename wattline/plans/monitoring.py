@@ -44,10 +44,11 @@ def approx_power_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile of power per meter and UTC month.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per group, so the
-    aggregate is partial on the map side like a sum; with accuracy 10000 the
-    rank error is at most n/10000."""
+    aggregate is partial on the map side like a sum. Accuracy 1000 bounds the
+    rank error by n/1000, well inside one percent of n, while keeping each
+    group's sketch small when there are millions of meter-months."""
     r = readings(spark, root).filter(F.col("tm").isNotNull() & F.col("pwr").isNotNull())
-    q = F.percentile_approx("pwr", [0.5, 0.95], 10000)
+    q = F.percentile_approx("pwr", [0.5, 0.95], 1000)
     return (r.groupBy("meter_id", F.date_trunc("MONTH", "tm").alias("month"))
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("meter_id", "month", "n", F.col("_q")[0].alias("p50"),
