@@ -209,3 +209,20 @@ def test_bucket_bounds_keep_empty_buckets(spark):
            for r in bucket_bounds(frame(spark, rows), meters, starts, "day", None).collect()}
     assert len(got) == 6 and got[(1, 30)] == (None, None) and got[(2, 29)] == (None, None)
     assert got[(1, 29)] == (dt.datetime(2024, 3, 29, 5), dt.datetime(2024, 3, 29, 20))
+
+
+def test_nightly_maintenance_second_run_is_quiet(spark, root_small):
+    from wattline.plans.maintenance import nightly_maintenance
+    from wattline.sources.tables import read_table
+    from wattline.sources.warehouse import Warehouse
+    wh = Warehouse(new_work_dir(spark, "nightly"))
+    for name in ("readings", "replica_readings", "payloads"):
+        read_table(spark, root_small, name).write.parquet(wh.path(name))
+    as_of = t("2024-12-20 03:00")
+    first = dict(nightly_maintenance(spark, wh, as_of).collect())
+    assert first["ingest_payloads"] > 0 and first["sync_replica"] > 0
+    second = dict(nightly_maintenance(spark, wh, as_of).collect())
+    assert second["ingest_payloads"] == 0 and second["sync_replica"] == 0
+    daily = jobs.read_summary(spark, wh.daily_summary, "day", None)
+    rebuilt = summarize(jobs.read_readings(spark, wh.readings), "day", None)
+    assert sorted(map(tuple, daily.collect())) == sorted(map(tuple, rebuilt.collect()))
