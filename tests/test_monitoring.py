@@ -35,3 +35,12 @@ CASES = [
 def test_matches_sql(spark, root_mid, root_odd, fn, sql, scale):
     root = root_mid if scale == "mid" else root_odd
     assert_same(fn(spark, root), duck_for(root), sql)
+
+
+def test_key_check_on_empty_table(spark):
+    from wattline.plans.monitoring import key_candidates
+    from wattline.sources.tables import READINGS_SCHEMA
+    empty = spark.createDataFrame([], READINGS_SCHEMA)
+    rows = {r.candidate: (r.null_rows, r.duplicate_values, r.is_key)
+            for r in key_candidates(empty, [["tm"], ["meter_id", "tm"]]).collect()}
+    assert rows == {"tm": (0, 0, True), "meter_id,tm": (0, 0, True)}

@@ -7,7 +7,9 @@ power panels of the dashboard.
 
 from __future__ import annotations
 
+import operator
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,34 +141,32 @@ def key_candidates(df: DataFrame, candidates: list[list[str]]) -> DataFrame:
     """Could each column list be a primary key? NULL rows, repeated values.
 
     All candidates share one scan: ``groupingSets`` expands each row once per
-    candidate before a single partial aggregate and shuffle."""
+    candidate before a single partial aggregate and shuffle. Every candidate
+    gets a row, also when the table is empty."""
     cols = sorted({c for cand in candidates for c in cand})
-    sets = [[F.col(c) for c in cand] for cand in candidates]
-    gid = F.grouping_id(*[F.col(c) for c in cols])
-    counted = df.groupingSets(sets, *[F.col(c) for c in cols]).agg(
-        F.count(F.lit(1)).alias("_n"), gid.alias("_gid"))
-    names = {}
+
+    def grouping_id_of(cand: list[str]) -> int:
+        # grouping_id() sets one bit for every column a grouping set leaves out.
+        return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in cand)
+
+    counted = df.groupingSets([[F.col(c) for c in cand] for cand in candidates], *cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.grouping_id(*cols).alias("_gid"))
+    name, has_null = None, None
     for cand in candidates:
-        bits = 0
-        for i, c in enumerate(cols):
-            if c not in cand:
-                bits |= 1 << (len(cols) - 1 - i)
-        names[bits] = cand
-    label = F.create_map(*[x for bits, cand in names.items()
-                           for x in (F.lit(bits), F.lit(",".join(cand)))])
-    any_null = {bits: F.greatest(*[F.col(c).isNull() for c in cand]) if len(cand) > 1
-                else F.col(cand[0]).isNull() for bits, cand in names.items()}
-    null_expr = None
-    for bits, cond in any_null.items():
-        null_expr = (F.when(F.col("_gid") == bits, cond) if null_expr is None
-                     else null_expr.when(F.col("_gid") == bits, cond))
-    dupes = (counted.withColumn("candidate", label[F.col("_gid")])
-             .withColumn("_has_null", null_expr)
-             .groupBy("candidate")
-             .agg(F.sum(F.when(F.col("_has_null"), F.col("_n")).otherwise(0)).alias("null_rows"),
-                  F.count(F.when(~F.col("_has_null") & (F.col("_n") > 1), 1)).alias("duplicate_values")))
-    return (dupes.withColumn("null_rows", F.col("null_rows").cast("bigint"))
-            .withColumn("is_key", (F.col("null_rows") == 0) & (F.col("duplicate_values") == 0)))
+        hit = F.col("_gid") == grouping_id_of(cand)
+        label = ",".join(cand)
+        nulls = reduce(operator.or_, [F.col(c).isNull() for c in cand])
+        name = F.when(hit, label) if name is None else name.when(hit, label)
+        has_null = F.when(hit, nulls) if has_null is None else has_null.when(hit, nulls)
+    per_value = counted.select(name.alias("candidate"), has_null.alias("_null"), "_n")
+    found = per_value.groupBy("candidate").agg(
+        F.sum(F.when(F.col("_null"), F.col("_n")).otherwise(0)).alias("null_rows"),
+        F.count(F.when(~F.col("_null") & (F.col("_n") > 1), 1)).alias("duplicate_values"))
+    listed = df.sparkSession.createDataFrame([(",".join(c),) for c in candidates], "candidate string")
+    out = listed.join(found, "candidate", "left").select(
+        "candidate", F.coalesce("null_rows", F.lit(0)).cast("bigint").alias("null_rows"),
+        F.coalesce("duplicate_values", F.lit(0)).cast("bigint").alias("duplicate_values"))
+    return out.withColumn("is_key", (F.col("null_rows") == 0) & (F.col("duplicate_values") == 0))
 
 
 def validate_reading_key(spark: SparkSession, root: str) -> DataFrame:
