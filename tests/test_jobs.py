@@ -226,3 +226,9 @@ def test_nightly_maintenance_second_run_is_quiet(spark, root_small):
     daily = jobs.read_summary(spark, wh.daily_summary, "day", None)
     rebuilt = summarize(jobs.read_readings(spark, wh.readings), "day", None)
     assert sorted(map(tuple, daily.collect())) == sorted(map(tuple, rebuilt.collect()))
+
+
+def test_sync_from_empty_source_inserts_nothing(spark):
+    target = _table(spark, "sync_empty", [reading(2, t("2024-02-01 00:00"), id_=1)])
+    assert jobs.sync_missing_rows(spark, frame(spark, []), target).count() == 0
+    assert jobs.read_readings(spark, target).count() == 1
