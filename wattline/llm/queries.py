@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import mixing, sharding
+from wattline.llm import decontamination, language, mixing, sharding
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def id_remainder(modulus: int) -> Column:
+    """crc32 of the document id as text, modulo; a null id counts as ''."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % modulus
+
+
+def sha256_of(joined: Column) -> Column:
+    return F.sha2(joined, 256)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all documents takes from each, sources weighing 1, 2, 3 in turn."""
     docs = table(spark, root, "documents").select(
@@ -29,3 +38,18 @@ def training_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.shard(docs, 24, shuffle_on=("doc_id", "text_crc32")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones."""
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang", (id_remainder(5) == 0).alias("held_out"))
+    model = language.train(docs.where(~F.col("held_out")))
+    return language.identify(docs, model, keep=["doc_id", "held_out"])
+
+
+def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
+    """What every document shares with the benchmark, and whether that is too much to train on."""
+    found = decontamination.find_passages(table(spark, root, "documents"), table(spark, root, "benchmark"), keep=["doc_id"])
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        sha256_of(F.array_join("items", ",")).alias("items_sha256"),
+                        decontamination.is_contaminated().alias("contaminated"), "spans")
