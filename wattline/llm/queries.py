@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import decontamination, language, mixing, sharding
+from wattline.llm import decontamination, language, mixing, sharding, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,3 +53,11 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         sha256_of(F.array_join("items", ",")).alias("items_sha256"),
                         decontamination.is_contaminated().alias("contaminated"), "spans")
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs = table(spark, root, "documents").select("doc_id", "text", (id_remainder(4) == 2).alias("held_out"))
+    labels = table(spark, root, "labels").where(id_remainder(4) != 2)
+    model = toxicity.train(docs.where(~F.col("held_out")), labels)
+    return toxicity.score(docs, model, keep=["doc_id", "held_out"])
