@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import decontamination, language, mixing, sharding, toxicity
+from wattline.llm import decontamination, language, mixing, scoring, sharding, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,3 +61,9 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     labels = table(spark, root, "labels").where(id_remainder(4) != 2)
     model = toxicity.train(docs.where(~F.col("held_out")), labels)
     return toxicity.score(docs, model, keep=["doc_id", "held_out"])
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of every document under a model learned from six sevenths of them."""
+    docs = table(spark, root, "documents").select("doc_id", "text", (id_remainder(7) == 2).alias("held_out"))
+    return scoring.score_texts(docs, docs.where(~F.col("held_out")), keep=["doc_id", "held_out"])
