@@ -79,13 +79,12 @@ class Attention:
         self.near = np.zeros(CONTEXT, np.float32)
 
     def forward(self, blocks: np.ndarray, first: np.ndarray):
-        """Rows seen (blocks x CONTEXT) and the first place each query may see, to class log odds."""
+        """Rows seen (blocks x CONTEXT), and which blocks are a text's first, to class log odds."""
         query, key, value = (t.take(rows, 0) for t, rows in
                              ((self.query, blocks[:, BLOCK:]), (self.key, blocks), (self.value, blocks)))
         odds = query @ key.transpose(0, 2, 1)
         odds += np.where(DISTANCE >= 0, self.near[np.abs(DISTANCE)], np.float32(-1e9))
-        cut = np.flatnonzero(first[:, -1] > 0)
-        odds[cut] += np.where(np.arange(CONTEXT) < first[cut][:, :, None], np.float32(-1e9), np.float32(0))
+        odds[first, :, :BLOCK] = -1e9
         weight = np.exp(odds, out=odds)
         total = weight @ np.ones((CONTEXT, 1), np.float32)
         gathered = (weight @ value) / total
@@ -139,30 +138,27 @@ class Attention:
             np.exp(classes, out=classes)
             each[part] = (own - np.log(classes @ np.ones(self.classes.groups, np.float32)) + self.within[goal]).reshape(-1, BLOCK)
         sums = np.concatenate([[0], np.cumsum(np.where(real, each, 0))])
-        edges = np.cumsum([0, *[len(t) for t in texts]])
+        edges = np.cumsum([0, *[-(-len(t) // BLOCK) * BLOCK for t in texts]])
         return np.diff(sums[edges]) / np.log(10)
 
 
 def cut_blocks(texts: list[np.ndarray], classes: Classes):
-    """The texts in one stream of blocks that each see the block before.
+    """Every text in blocks of its own, each of which also sees the block before.
 
-    Returns the rows seen by each block, the first of them in the query's own
-    text, the next subword to predict, and whether that is one: after a text's
-    last subword there is none.
+    Returns the rows seen by each block, whether it is a text's first (and
+    sees only itself), the next subwords to predict, and which places have
+    one: padding and a text's last subword have none.
     """
-    stream = np.concatenate([*texts, [0]]).astype(np.int64)[:-1]
-    total = -(-len(stream) // BLOCK) * BLOCK
-    begin = np.zeros(total, np.int64)
-    edges = np.cumsum([0, *[len(t) for t in texts]])
-    begin[:len(stream)] = np.repeat(edges[:-1], np.diff(edges))
-    begin[len(stream):] = edges[-1]
+    size = np.array([len(t) for t in texts], np.int64)
+    filled = -(-size // BLOCK) * BLOCK
+    begin = np.cumsum(filled) - filled
+    place = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+    stream = np.concatenate([*texts, [0]]).astype(np.int64)
+    total = filled.sum()
     rows = np.zeros(total + BLOCK, np.int32)
-    rows[BLOCK:BLOCK + len(stream)] = classes.row[stream]
-    target, real = np.zeros(total, np.int64), np.zeros(total, bool)
-    target[:max(0, len(stream) - 1)] = stream[1:]
-    real[:len(stream)] = True
-    real[edges[1:] - 1] = False
+    rows[BLOCK + place] = classes.row[stream[:-1]]
+    target, real, first = np.zeros(total, np.int64), np.zeros(total, bool), np.zeros(total // BLOCK, bool)
+    target[place], real[place], first[begin[size > 0] // BLOCK] = stream[1:], True, True
+    real[(begin + size - 1)[size > 0]] = False
     seen = np.lib.stride_tricks.sliding_window_view(rows, CONTEXT)[::BLOCK] if total else np.zeros((0, CONTEXT), int)
-    blocks = total // BLOCK
-    first = begin.reshape(blocks, BLOCK) - (np.arange(blocks)[:, None] - 1) * BLOCK
-    return seen, np.maximum(first, 0), target.reshape(blocks, BLOCK), real.reshape(blocks, BLOCK)
+    return seen, first, target.reshape(-1, BLOCK), real.reshape(-1, BLOCK)

@@ -87,3 +87,27 @@ def kept(rows: DataFrame) -> DataFrame:
 def _one_process(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def in_slices(rows: DataFrame, key: str, slices: int = 256) -> DataFrame:
+    """Add `slice`: the rows in `key` order, cut at quantiles into about equal slices."""
+    bounds = sorted({*rows.approxQuantile(key, [i / slices for i in range(1, slices)], 0.25 / slices)})
+    below = F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col(key)) if bounds else F.array()
+    return rows.withColumn("slice", F.size(below))
+
+
+def with_next(sliced: DataFrame, key: str, ties: str, value: str) -> DataFrame:
+    """Add `place`, a row's number in its slice, and `next`, the `value` of the
+    row that follows in (key, ties) order; the first row follows the last.
+
+    Rows move once, by slice. A slice's last row gets the head of the next
+    slice, from a table with one row per slice.
+    """
+    order = Window.partitionBy("slice").orderBy(key, ties)
+    least = F.broadcast(sliced.groupBy("slice").agg(F.min(key).alias(key)))
+    heads = sliced.join(least, ["slice", key]).groupBy("slice").agg(
+        F.min_by(F.struct(value), F.struct(F.col(ties).alias("ties")))[value].alias("head"))
+    slices = Window.partitionBy(F.lit(0)).orderBy("slice")
+    after = heads.select("slice", F.coalesce(F.lead("head").over(slices), F.first("head").over(slices)).alias("head"))
+    return (sliced.withColumn("place", F.row_number().over(order)).withColumn("next", F.lead(value).over(order))
+            .join(after, "slice").withColumn("next", F.coalesce("next", "head")).drop("head"))
