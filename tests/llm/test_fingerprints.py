@@ -17,7 +17,7 @@ def test_likeness_follows_jaccard_similarity(spark):
         b = a[:i] + [random.choice("klmnop") * 3 for _ in range(80 - i)]
         x, y = Counter(a), Counter(b)
         want[i] = sum((x & y).values()) / sum((x | y).values())
-        rows += [(i, 0, " ".join(a)), (i, 1, "\n".join(b).upper())]
+        rows += [(i, 0, " ".join(a)), (i, 1, "\n".join(b))]
     texts = spark.createDataFrame(rows, "i int, side int, text string")
     marks = fingerprints.fingerprint_texts(texts, ["i", "side"], "text", samples=64)
     pairs = marks.where("side = 0").alias("a").join(marks.where("side = 1").alias("b"), "i")
@@ -28,7 +28,7 @@ def test_likeness_follows_jaccard_similarity(spark):
 
 
 def test_odd_texts(spark):
-    rows = [(1, "One two", 0), (2, "two\tONE ", 0), (3, None, 0), (4, "", 0), (5, " \n", 0), (6, "word " * 20000, 0), (6, "word " * 20000, 0)]
+    rows = [(1, "One two", 0), (2, "two\tOne ", 0), (3, None, 0), (4, "", 0), (5, " \n", 0), (6, "word " * 20000, 0), (6, "word " * 20000, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint int")
     got = [r.fingerprint for r in sorted(fingerprints.fingerprint(docs).collect(), key=lambda r: r.doc_id)]
     assert got[0] == got[1] != "" and got[2:5] == [""] * 3 and got[5] == got[6] != got[0]

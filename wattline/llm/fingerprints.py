@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wattline.llm.frames import column, packed, unpacked
 
-WORD = r"[^\x20\x09-\x0D]+"
 SAMPLES = 16
 _SEED = 71
 
@@ -41,11 +40,10 @@ def fingerprint_texts(texts: DataFrame, key: list[str], text: str, samples: int
     """(key..., marks): the winning mark of each sample, null for a text without words.
 
     `key` names the columns that tell the rows apart. Words count as often as
-    they occur, with A-Z in lower case. If `texts` is partitioned by any of the
+    they occur. If `texts` is partitioned by any of the
     key columns, nothing moves.
     """
-    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = texts.select(*key, F.explode(F.split(lower, r"[\x20\x09-\x0D]+")).alias("word"))
+    words = texts.select(*key, F.explode(F.split(text, r"[\x20\x09-\x0D]+")).alias("word"))
     terms = words.select(*key, F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).groupBy(*key, "term").agg(F.count("*").alias("n"))
     drawn = terms.withColumn("log_weight", F.log("n")).groupBy(*key).agg(
         *[F.min(F.when(F.col("term").isNotNull(), sample_draw(F.col("term"), F.col("log_weight"), i))).alias(f"draw{i}") for i in range(samples)])

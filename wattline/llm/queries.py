@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import decontamination, fingerprints, frames, language, mixing, scoring, sharding, toxicity
+from wattline.llm import decontamination, fingerprints, frames, language, mixing, scoring, secrets, sharding, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -90,3 +90,12 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         fingerprints.as_text(F.col("edited_marks")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
         fingerprints.likeness(F.col("marks"), F.col("next.marks")).alias("near_next"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds secrets of known forms, and strings too random to be language."""
+    found = secrets.find_secrets(table(spark, root, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in secrets.FORMS],
+                        sha256_of(secrets.joined_spans(F.col("known"))).alias("base_sha256"),
+                        secrets.joined_spans(F.array_sort(F.concat("known", "random"))).alias("spans"))
