@@ -66,13 +66,11 @@ def running_total(rows: DataFrame, group: str, key: str, size: str, before: str,
             .drop("slice", "slice_start", "slice_before"))
 
 
-def kept(rows: DataFrame) -> DataFrame:
-    """The rows, computed once and written below `spark.checkpoint.dir`.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in `spark.checkpoint.dir`, which all executors share.
 
-    That folder is shared, so the rows outlive any executor. Only a session
-    that runs in this one process may leave it unset.
+    Only a session that runs in this one process may leave it unset.
     """
-    spark = rows.sparkSession
     context = spark.sparkContext
     if not context.getCheckpointDir():
         folder = spark.conf.get("spark.checkpoint.dir", None)
@@ -81,6 +79,12 @@ def kept(rows: DataFrame) -> DataFrame:
                 raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="checkpoints-")
         context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def kept(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and written to the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import decontamination, fingerprints, frames, language, mixing, scoring, secrets, sharding, toxicity
+from wattline.llm import decontamination, fingerprints, frames, language, mixing, near_duplicates, scoring, secrets, sharding, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -99,3 +99,8 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in secrets.FORMS],
                         sha256_of(secrets.joined_spans(F.col("known"))).alias("base_sha256"),
                         secrets.joined_spans(F.array_sort(F.concat("known", "random"))).alias("spans"))
+
+
+def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near duplicates, named by its smallest id."""
+    return near_duplicates.near_duplicates(table(spark, root, "documents"), keep=["doc_id"])
