@@ -13,8 +13,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from wattline.llm.batches import CHUNK_BYTES, annotate, chunks
+from wattline.llm.batches import CHUNK_BYTES, chunks
 from wattline.llm.components import connected
 from wattline.llm.frames import column, kept, packed, unpacked
 
@@ -30,6 +31,7 @@ MOST_SHARED = 8
 #: Cost of checking a candidate, in prefix shingles.
 CHECK_COST = 4
 FILTER_BITS = 1 << 24
+PARITY_BITS = 1 << 11
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -62,27 +64,59 @@ def set_hash(own: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None
 
 
-def frequent_shingles(docs: DataFrame, text: str) -> np.ndarray:
-    """Estimated document frequencies, in cells by the shingle's upper bits.
-
-    Every task counts all its shingles and passes on those it meets three
-    times. Frequencies only decide the order, so an estimate can cost time but
-    no links.
+def measured(docs: DataFrame, text: str, keep: list[str] | None) -> DataFrame:
+    """One pass over the texts: a row for each document (`row`, `size` of its
+    set, `node`, the set's hash, `text_hash` and `parity`) and rows of
+    shingles that a task met more than twice (`shingle`, `n`).
     """
-    def count(batches):
+    rows = docs.select(F.struct(*[column(c) for c in keep or docs.columns]).alias("row"), column(text).cast("binary").alias("text"))
+
+    def measure(batches):
         own, held = [], 0
         for part in _ended(chunks(batches, CHUNK_BYTES)):
             if part is not None:
-                for t in part.column("text").to_pylist():
-                    own.append(shingles(t))
-                    held += len(own[-1])
+                texts = part.column("text").to_pylist()
+                sets = [shingles(t) for t in texts]
+                own += sets
+                held += sum(map(len, sets))
+                yield _table(part.column("row"), [len(x) for x in sets], [set_hash(x) for x in sets],
+                             [text_hash(t) for t in texts], [parity(x) for x in sets], [None] * len(sets), [None] * len(sets))
             if own and (held > COUNTED or part is None):
                 found, n = np.unique(np.concatenate(own), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found[n > 2].view(np.int64)), pa.array(n[n > 2])], names=["shingle", "n"])
+                found, n = found[n > 2], n[n > 2]
+                none = [None] * len(n)
+                yield _table(pa.nulls(len(n), kind), none, none, none, none, found.view(np.int64), n)
                 own, held = [], 0
 
-    counts = (docs.select(column(text).cast("binary").alias("text")).mapInArrow(count, "shingle long, n long")
-              .groupBy("shingle").agg(F.sum("n").alias("n")))
+    kind = to_arrow_type(rows.schema["row"].dataType)
+    return kept(rows.mapInArrow(measure, f"row {rows.schema['row'].dataType.simpleString()}, size long, node long, "
+                                         "text_hash long, parity binary, shingle long, n long"))
+
+
+def _table(row, *columns) -> pa.RecordBatch:
+    names, types = ["size", "node", "text_hash", "parity", "shingle", "n"], [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 2
+    return pa.RecordBatch.from_arrays([row, *map(pa.array, columns, types)], names=["row", *names])
+
+
+def text_hash(text: bytes | None) -> int:
+    return xxhash.xxh3_64_intdigest(text or b"") - (1 << 63)
+
+
+def parity(own: np.ndarray) -> bytes:
+    """For each of PARITY_BITS cells whether the set has an odd number of shingles in it.
+
+    Two sets differ in at least as many shingles as their parities in bits.
+    """
+    return np.packbits(np.bincount((own & np.uint64(PARITY_BITS - 1)).view(np.int64), minlength=PARITY_BITS) & 1).tobytes()
+
+
+def frequencies(measured: DataFrame) -> np.ndarray:
+    """Estimated document frequencies, in cells by the shingle's upper bits.
+
+    They only decide the order of shingles, so a wrong one can cost time but
+    no links.
+    """
+    counts = measured.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))
     most = counts.orderBy(F.desc("n")).limit(FREQUENT).toArrow()
     cells = np.zeros(1 << 22, np.int64)
     np.maximum.at(cells, most["shingle"].to_numpy().view(np.uint64) >> CELLS_SHIFT, np.minimum(most["n"].to_numpy(), 32767))
@@ -107,15 +141,29 @@ def prefix(own: np.ndarray, cells: np.ndarray) -> tuple[int, np.ndarray]:
     return int(shared[best]), order[:length[best]]
 
 
-def checked(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+def checked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """Those of the pairs (a, b) of set hashes whose sets are similar enough.
 
-    Only sets that stand in a pair are moved; a bit filter of fixed size
-    leaves out nearly all others where they are read.
+    Sizes and parities exclude nearly all others; only the sets that still
+    stand in a pair are built again, one for each, and moved. A bit filter of
+    fixed size finds their texts.
     """
-    pairs = kept(pairs)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    words = ends.select(F.pmod("node", F.lit(FILTER_BITS)).alias("at")).groupBy(F.shiftright("at", 6).alias("word")).agg(
+    for end in "ab":
+        pairs = pairs.join(nodes.select(*[F.col(c).alias(f"{c}_{end}") for c in ("node", "size", "text_hash", "parity")])
+                           .withColumnRenamed(f"node_{end}", end), end)
+    pairs = pairs.where(f"100 * least(size_a, size_b) >= {SIMILAR} * greatest(size_a, size_b)")
+
+    def may_link(batches):
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(f"parity_{end}").to_pylist()), np.uint64).reshape(-1, PARITY_BITS >> 6) for end in "ab")
+            total = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            # At the least similarity, the sets differ in (100 - SIMILAR) / (100 + SIMILAR) of their sizes' sum.
+            good = np.bitwise_count(x ^ y).sum(1, dtype=np.int64) * (100 + SIMILAR) <= total * (100 - SIMILAR)
+            yield batch.select(["a", "b", "text_hash_a", "text_hash_b"]).filter(pa.array(good))
+
+    pairs = kept(pairs.mapInArrow(may_link, "a long, b long, text_hash_a long, text_hash_b long"))
+    ends = pairs.select(F.explode(F.array("text_hash_a", "text_hash_b")).alias("text_hash")).distinct()
+    words = ends.select(F.pmod("text_hash", F.lit(FILTER_BITS)).alias("at")).groupBy(F.shiftright("at", 6).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS >> 6, np.uint64)
     bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
@@ -123,15 +171,10 @@ def checked(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
 
     def sets(batches):
         for part in chunks(batches, CHUNK_BYTES):
-            found = {}
-            for t in part.column("text").to_pylist():
-                own = shingles(t)
-                node = set_hash(own)
-                if node is not None:
-                    at = node % FILTER_BITS
-                    if int(shared.value[at >> 6]) >> (at & 63) & 1:
-                        found[node] = own.tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(found.values(), pa.binary())], names=["node", "own"])
+            found = {text_hash(t): t for t in part.column("text").to_pylist()}
+            found = {h: shingles(t).tobytes() for h, t in found.items()
+                     if int(shared.value[h % FILTER_BITS >> 6]) >> (h % FILTER_BITS & 63) & 1}
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(found.values(), pa.binary())], names=["text_hash", "own"])
 
     def compare(batches):
         for batch in batches:
@@ -142,10 +185,11 @@ def checked(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
                 good.append(100 * both >= SIMILAR * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    every = (docs.select(column(text).cast("binary").alias("text")).mapInArrow(sets, "node long, own binary")
-             .join(ends, "node", "left_semi").dropDuplicates(["node"]))
-    with_b = pairs.join(every.select(F.col("node").alias("b"), F.col("own").alias("own_b")), "b")
-    return with_b.join(every.select(F.col("node").alias("a"), F.col("own").alias("own_a")), "a").mapInArrow(compare, "a long, b long")
+    every = (docs.select(column(text).cast("binary").alias("text")).mapInArrow(sets, "text_hash long, own binary")
+             .join(ends, "text_hash", "left_semi").dropDuplicates(["text_hash"]))
+    for end in "ba":
+        pairs = pairs.join(every.select(*[F.col(c).alias(f"{c}_{end}") for c in every.columns]), f"text_hash_{end}")
+    return pairs.mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", keep: list[str] | None = None) -> DataFrame:
@@ -164,12 +208,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     are kept; null ids give no component id. Columns of the new names are
     replaced.
     """
-    cells = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, text))
-
-    def measure(texts, _):
-        sets = [shingles(t) for t in texts]
-        return ([len(s) for s in sets], [set_hash(s) for s in sets],
-                [prefix(s, cells.value)[0] if len(s) else None for s in sets])
+    every = measured(docs, text, keep)
+    rows = every.where("row is not null").select("row", "size", "node")
+    nodes = kept(every.where("node is not null").groupBy("node").agg(
+        *[F.first(c).alias(c) for c in ("size", "text_hash", "parity")]))
+    cells = docs.sparkSession.sparkContext.broadcast(frequencies(every))
 
     def prefixes(batches):
         for part in chunks(batches, CHUNK_BYTES):
@@ -177,38 +220,33 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             for t in part.column("text").to_pylist():
                 own = shingles(t)
                 if len(own):
-                    found[set_hash(own)] = prefix(own, cells.value)[1]
-            size = [len(p) for p in found.values()]
+                    found[set_hash(own)] = prefix(own, cells.value)
+            size = [len(p) for _, p in found.values()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([*found.values(), np.zeros(0, np.int64)]), pa.int64()),
-                 pa.array(np.repeat(np.array([*found], np.int64), size))], names=["shingle", "node"])
-
-    known = "n_shingles long, set_node long, set_shared int"
-    rows = kept(annotate(docs, text, known, measure, keep))
-    nodes = rows.where("set_node is not null").groupBy(F.col("set_node").alias("node")).agg(
-        F.first("n_shingles").alias("size"), F.first("set_shared").alias("shared"))
-    postings = docs.select(column(text).cast("binary").alias("text")).mapInArrow(prefixes, "shingle long, node long")
-    centres = postings.groupBy("shingle").agg(F.min("node").alias("centre"), F.max("node").alias("other")).where("centre != other")
-    met = kept(postings.join(centres.select("shingle", "centre"), "shingle").distinct())
-
-    close = _of_similar_size(met.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), nodes)
-    first = kept(checked(close, docs, text))
-    groups = connected(first)
-    placed = met.join(groups, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component"))
+                [pa.array(np.concatenate([*[p for _, p in found.values()], np.zeros(0, np.int64)]), pa.int64()),
+                 pa.array(np.repeat(np.array([*found], np.int64), size)),
+                 pa.array(np.repeat(np.array([n for n, _ in found.values()], np.int32), size))], names=["shingle", "node", "shared"])
+
+    postings = docs.select(column(text).cast("binary").alias("text")).mapInArrow(prefixes, "shingle long, node long, shared int")
+    of_shingle = Window.partitionBy("shingle")
+    met = kept(postings.withColumn("centre", F.min("node").over(of_shingle)).withColumn("last", F.max("node").over(of_shingle))
+               .where("centre != last").drop("last").distinct())
+    # Pairs that this count leaves out come up again below, unless other links join them.
+    close = (met.where("node != centre").groupBy(F.col("centre").alias("a"), F.col("node").alias("b"))
+             .agg(F.count("*").alias("common"), F.first("shared").alias("shared")).where("common >= shared").select("a", "b"))
+    first = kept(checked(close, nodes, docs, text))
+    placed = met.join(connected(first), "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     open_ = placed.join(mixed.select("shingle"), "shingle")
     across = (open_.alias("x").join(open_.alias("y"), "shingle").where("x.component < y.component")
               .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-              .agg(F.count("*").alias("common")))
-    rest = _of_similar_size(across, nodes, "common >= least(shared_a, shared_b)").join(close, ["a", "b"], "left_anti")
-    second = checked(rest, docs, text)
-    whole = connected(first.union(second))
-    joined = rows.join(whole.withColumnRenamed("node", "set_node"), "set_node", "left")
-    group = F.coalesce("component", "set_node")
-    lowest = joined.where("set_node is not null").groupBy(group.alias("group")).agg(F.min(column(doc_id)).alias("lowest"))
-    names = [c for c in rows.columns if c not in ("n_shingles", "set_node", "set_shared", "component_id", "group")]
-    return joined.withColumn("group", group).join(lowest, "group", "left").select(
-        *[column(c) for c in names], "n_shingles", F.coalesce("lowest", column(doc_id)).alias("component_id"), "group")
+              .agg(F.count("*").alias("common"), F.min(F.least("x.shared", "y.shared")).alias("shared"))
+              .where("common >= shared").select("a", "b"))
+    whole = connected(first.union(checked(across, nodes, docs, text)))
+    joined = rows.join(whole, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    lowest = joined.where("group is not null").groupBy("group").agg(F.min(F.col("row").getField(doc_id)).alias("lowest"))
+    return unpacked(joined.join(lowest, "group", "left"), n_shingles=F.col("size"),
+                    component_id=F.coalesce("lowest", F.col("row").getField(doc_id)), group=F.col("group"))
 
 
 def one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -222,10 +260,3 @@ def one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     once = (rows.where("not empty").join(first.distinct(), "row_hash", "left_semi")
             .withColumn("copy", F.row_number().over(Window.partitionBy("row_hash").orderBy("row_hash"))).where("copy = 1"))
     return unpacked(once.select("row").union(rows.where("empty").select("row")))
-
-
-def _of_similar_size(pairs: DataFrame, nodes: DataFrame, also: str = "true") -> DataFrame:
-    """Pairs whose sizes alone allow the similarity."""
-    for end in "ab":
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("shared").alias(f"shared_{end}")), end)
-    return pairs.where(f"100 * least(size_a, size_b) >= {SIMILAR} * greatest(size_a, size_b)").where(also).select("a", "b")
