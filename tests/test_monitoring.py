@@ -23,7 +23,6 @@ CASES = [
     (m.boundary_readings_by_month, m.BOUNDARY_READINGS_BY_MONTH_SQL),
     (status.status_series, status.STATUS_SERIES_SQL),
     (status.hourly_status_counts, status.HOURLY_STATUS_COUNTS_SQL),
-    (status.hourly_status_grid, status.HOURLY_STATUS_GRID_SQL),
     (energy.daily_net, energy.DAILY_NET_SQL),
     (energy.ytd_cumulative, energy.YTD_CUMULATIVE_SQL),
     (energy.year_overlay, energy.YEAR_OVERLAY_SQL),
@@ -44,3 +43,14 @@ def test_key_check_on_empty_table(spark):
     rows = {r.candidate: (r.null_rows, r.duplicate_values, r.is_key)
             for r in key_candidates(empty, [["tm"], ["meter_id", "tm"]]).collect()}
     assert rows == {"tm": (0, 0, True), "meter_id,tm": (0, 0, True)}
+
+
+def test_hourly_grid_by_hand(spark):
+    from datetime import datetime, timezone
+    at = lambda hour, minute=0: datetime(2024, 3, 25, hour, minute, tzinfo=timezone.utc)
+    events = spark.createDataFrame(
+        [(1, at(0, 10), "planned", "solar"), (2, at(0, 50), "planned", "solar"), (3, at(2), "planned", "solar"),
+         (4, at(1, 30), None, "solar"), (5, at(5), "late", "solar")],
+        "id long, created timestamp, status_name string, type string")
+    got = {(r.status, r.time.hour): r.number for r in status.hourly_grid(events, at(0), at(2)).collect()}
+    assert got == {("planned", 0): 2, ("planned", 1): 0, ("planned", 2): 1, (None, 0): 0, (None, 1): 0, (None, 2): 0}

@@ -36,7 +36,7 @@ def test_no_insertable_column_fails(spark):
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField("id", T.LongType())])
     with pytest.raises(ValueError):
-        q.insertable_columns_of(spark, schema, ("id",))
+        q.insertable_columns_of(spark, schema, schema, ("id",))
 
 
 def test_policies(spark, root_small):
@@ -61,3 +61,11 @@ def test_fail_policy_job_writes_then_raises(spark, root_small):
     with pytest.raises(ReplicaConflict):
         check_replica_agreement(spark, local, remote, out)
     assert spark.read.parquet(out).count() == q.replica_conflicts(spark, root_small).count()
+
+
+def test_target_decides_which_columns_a_sync_may_write(spark):
+    from pyspark.sql import types as T
+    source = T.StructType().add("tm", "long").add("id", "long").add("note", "string").add("pwr", "integer")
+    target = (T.StructType().add("id", "long", True, {"generated": True}).add("pwr", "integer").add("tm", "long"))
+    got = [(r.position, r.column_name, r.insertable) for r in q.insertable_columns_of(spark, source, target).collect()]
+    assert got == [(1, "tm", True), (2, "id", False), (3, "note", False), (4, "pwr", True)]

@@ -12,6 +12,7 @@ column, so they reach the Parquet scan as pushed filters.
 
 from __future__ import annotations
 
+import calendar
 from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
@@ -70,16 +71,18 @@ def truncate_wall(wall: datetime, unit: str) -> datetime:
 
 
 def shift_wall(wall: datetime, unit: str, n: int) -> datetime:
-    """Move a naive wall time by ``n`` calendar units."""
+    """Move a naive wall time by ``n`` calendar units; a day that the month
+    lacks becomes its last one."""
     if unit == "hour":
         return wall + timedelta(hours=n)
     if unit == "day":
         return wall + timedelta(days=n)
     if unit == "month":
         months = wall.year * 12 + (wall.month - 1) + n
-        return wall.replace(year=months // 12, month=months % 12 + 1)
+        year, month = months // 12, months % 12 + 1
+        return wall.replace(year=year, month=month, day=min(wall.day, calendar.monthrange(year, month)[1]))
     if unit == "year":
-        return wall.replace(year=wall.year + n)
+        return shift_wall(wall, "month", 12 * n)
     raise ValueError(f"unknown unit {unit!r}")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.periods import (
-    UTC, bucket_literal, range_filter, shift_wall, utc_bounds, whole_buckets_inside,
+    DATE_PARTITION, UTC, bucket_literal, range_filter, shift_wall, utc_bounds, whole_buckets_inside,
 )
 from wattline.operators import replica
 from wattline.operators.ids import derive_uid, with_dense_ids
@@ -192,9 +192,17 @@ def backfill_row_ids(spark: SparkSession, path: str, node: str = "A") -> DataFra
     start = _max_id(table) + 1
     filled = derive_uid(with_dense_ids(table.filter(F.col("id").isNull()), start), node)
     filled = _materialise(filled.select(*READINGS_SCHEMA.fieldNames()))
+    dated = DATE_PARTITION in table.columns
+    if dated:  # only the dates that get new ids are written again
+        filled = filled.withColumn(DATE_PARTITION, F.to_date("tm"))
+        table = table.join(F.broadcast(filled.select(DATE_PARTITION).distinct().withColumnRenamed(DATE_PARTITION, "changed")),
+                           F.col(DATE_PARTITION).eqNullSafe(F.col("changed")), "left_semi")
     whole = _materialise(table.filter(F.col("id").isNotNull()).unionByName(filled))
-    store.replace_table(whole, path)
-    return filled
+    if dated:
+        store.overwrite_partitions(whole, path, DATE_PARTITION)
+    else:
+        store.replace_table(whole, path)
+    return filled.select(*READINGS_SCHEMA.fieldNames())
 
 
 # -------------------------------------------------------- summaries ----
@@ -239,9 +247,14 @@ def refresh_summary(spark: SparkSession, readings: DataFrame, path: str, as_of:
         b0, b1 = utc_bounds(first, last, unit, tz)
         fresh = summarize(range_filter(readings, b0, b1), unit, tz)
         col = BUCKET[unit]
-        fresh = fresh.filter((F.col(col) >= bucket_literal(first, tz))
-                             & (F.col(col) <= bucket_literal(last, tz)))
-        store.overwrite_partitions(_materialise(fresh), path, col)
+        inside = (F.col(col) >= bucket_literal(first, tz)) & (F.col(col) <= bucket_literal(last, tz))
+        fresh = _materialise(fresh.filter(inside))
+        stored = read_summary(spark, path, unit, tz)
+        emptied = stored.filter(inside).select(col).distinct().join(fresh.select(col).distinct(), col, "left_anti")
+        if emptied.isEmpty():
+            store.overwrite_partitions(fresh, path, col)
+        else:  # a bucket that lost all its readings has no row that could replace it
+            store.replace_table(_materialise(stored.filter(~inside).unionByName(fresh)), path, col)
     return read_summary(spark, path, unit, tz)
 
 

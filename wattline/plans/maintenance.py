@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattline.plans import jobs
 from wattline.sources import store
-from wattline.sources.tables import PAYLOADS_SCHEMA
+from wattline.sources.tables import PAYLOADS_SCHEMA, READINGS_SCHEMA
 from wattline.sources.warehouse import Warehouse
 
 # The late-data refresh windows of the two summaries: recompute the days
@@ -20,11 +20,13 @@ MONTHLY_WINDOW = ((3, "months"), (1, "days"))
 
 def nightly_maintenance(spark: SparkSession, wh: Warehouse, as_of: datetime,
                         tz: str | None = None) -> DataFrame:
-    """Ensure the readings table, ingest landed payloads, refresh the daily and
+    """Ensure both readings tables, ingest landed payloads, refresh the daily and
     monthly summaries (building them when absent), then copy new readings to
-    the replica. Returns one row per step with the rows it wrote."""
+    the replica. Returns one row per step with the rows it appended, or for a
+    summary the rows it then holds."""
     report = []
-    jobs.ensure_readings_table(spark, wh.readings)
+    for path in (wh.readings, wh.replica_readings):
+        store.ensure_table(spark, path, READINGS_SCHEMA)
     report.append(("ensure_tables", 0))
     raw = spark.read.schema(PAYLOADS_SCHEMA).parquet(wh.landed_payloads)
     new = jobs.ingest_payloads(spark, raw, wh.readings, wh.quarantine)

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from wattline.operators import replica
 from wattline.plans.summaries import REPRESENTATIVE_READINGS_SQL
-from wattline.sources.tables import readings, replica_readings
+from wattline.sources.tables import readings, replica_readings, table_path
 
 # Columns the replica table generates itself: an identity id and the uid
 # derived from it.
@@ -34,13 +34,13 @@ def replica_diff_summary(spark: SparkSession, root: str) -> DataFrame:
     return replica.diff_summary(readings(spark, root), replica_readings(spark, root))
 
 
-def insertable_columns_of(spark: SparkSession, source_schema: T.StructType,
-                          generated: tuple[str, ...]) -> DataFrame:
-    """Which source columns a sync may write: all but the target's generated
-    ones. Generated columns are named by ``generated`` or marked in the
-    target's field metadata with ``{"generated": true}``."""
-    rows = [(i + 1, f.name, f.name not in generated and not f.metadata.get("generated", False))
-            for i, f in enumerate(source_schema.fields)]
+def insertable_columns_of(spark: SparkSession, source_schema: T.StructType, target_schema: T.StructType,
+                          generated: tuple[str, ...] = ()) -> DataFrame:
+    """Which source columns a sync may write: those that the target has and
+    does not generate itself. Generated columns are named by ``generated`` or
+    marked in the target's field metadata with ``{"generated": true}``."""
+    accepted = {f.name for f in target_schema if f.name not in generated and not f.metadata.get("generated", False)}
+    rows = [(i + 1, f.name, f.name in accepted) for i, f in enumerate(source_schema.fields)]
     if not any(r[2] for r in rows):
         raise ValueError("the source has no column the target accepts")
     schema = "position int, column_name string, insertable boolean"
@@ -49,7 +49,8 @@ def insertable_columns_of(spark: SparkSession, source_schema: T.StructType,
 
 def insertable_columns(spark: SparkSession, root: str) -> DataFrame:
     """Columns of readings that a sync into the replica may write."""
-    return insertable_columns_of(spark, readings(spark, root).schema, REPLICA_GENERATED)
+    source, target = (spark.read.parquet(table_path(root, name)).schema for name in ("readings", "replica_readings"))
+    return insertable_columns_of(spark, source, target, REPLICA_GENERATED)
 
 
 # ---------------------------------------------------------------- SQL ----

@@ -72,16 +72,3 @@ SELECT timezone('UTC', date_trunc('hour', timezone('UTC', created))) AS time,
   status_name AS status, type AS category, count(id) AS number
 FROM status_events GROUP BY ALL
 """
-
-HOURLY_STATUS_GRID_SQL = """
-WITH e AS (SELECT * FROM status_events
-           WHERE created BETWEEN TIMESTAMPTZ '2024-03-25 00:00:00+00' AND TIMESTAMPTZ '2024-04-05 00:00:00+00'),
-hours AS (SELECT unnest(generate_series(TIMESTAMPTZ '2024-03-25 00:00:00+00',
-                                       TIMESTAMPTZ '2024-04-05 00:00:00+00', INTERVAL 1 HOUR)) AS time),
-series AS (SELECT DISTINCT status_name, type FROM e),
-c AS (SELECT timezone('UTC', date_trunc('hour', timezone('UTC', created))) AS time, status_name, type,
-             count(id) AS n FROM e GROUP BY ALL)
-SELECT h.time, s.status_name AS status, s.type AS category, coalesce(c.n, 0) AS number
-FROM hours h CROSS JOIN series s
-LEFT JOIN c ON c.time = h.time AND c.status_name = s.status_name AND c.type = s.type
-"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wattline.functions.periods import DATE_PARTITION
 from wattline.functions.registers import SUMMARY_REGISTERS
 from wattline.session import use_utc
 from wattline.sources.tables import REG
@@ -31,11 +32,12 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
     existing table is never dropped or rewritten. Returns its schema."""
     use_utc(spark)
     if table_exists(spark, path):
-        return spark.read.parquet(path).schema
-    writer = spark.createDataFrame([], schema).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        return spark.read.schema(schema).parquet(path).schema if partition_by else spark.read.parquet(path).schema
+    # Without rows a partitioned write leaves no file, so the first partition
+    # gets an empty one that holds the schema.
+    first = "".join(f"/{c}=__HIVE_DEFAULT_PARTITION__" for c in partition_by or [])
+    stored = T.StructType([f for f in schema if f.name not in (partition_by or [])])
+    spark.createDataFrame([], stored).write.mode("errorifexists").parquet(path + first)
     return schema
 
 
@@ -61,13 +63,18 @@ def append_by_name(spark: SparkSession, batch: DataFrame, path: str,
                    dry_run: bool = False) -> DataFrame:
     """Append ``batch`` to the table at ``path`` matching columns by name.
 
+    A table laid out by date gets each row in the folder of its UTC date.
     Unknown columns fail before anything is written. With ``dry_run`` the
     batch is fully processed (decoded, aligned, validated) by a no-op sink
     and the table is left unchanged. Returns the aligned batch."""
     schema = spark.read.parquet(path).schema
-    aligned = align_to(batch, schema)
+    dated = DATE_PARTITION in schema.fieldNames()
+    aligned = align_to(batch, T.StructType([f for f in schema if f.name != DATE_PARTITION]))
     if dry_run:
         aligned.write.format("noop").mode("overwrite").save()
+    elif dated:
+        (clustered(aligned.withColumn(DATE_PARTITION, F.to_date("tm")), DATE_PARTITION, "meter_id", "tm")
+         .write.mode("append").partitionBy(DATE_PARTITION).parquet(path))
     else:
         aligned.write.mode("append").parquet(path)
     return aligned
