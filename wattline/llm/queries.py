@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import decontamination, fingerprints, frames, language, mixing, near_duplicates, scoring, secrets, sharding, toxicity
+from wattline.llm import decontamination, fingerprints, frames, language, licenses, mixing, near_duplicates, scoring, secrets, sharding, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -104,3 +104,9 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near duplicates, named by its smallest id."""
     return near_duplicates.near_duplicates(table(spark, root, "documents"), keep=["doc_id"])
+
+
+def license_spans(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in every document, with how much of each is there and where."""
+    return licenses.find_licenses(table(spark, root, "documents"), keep=["doc_id"]).select(
+        "doc_id", F.size("licenses").alias("n_licenses"), "licenses")
