@@ -8,6 +8,8 @@ number of candidates its prefix is likely to meet.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -144,9 +146,9 @@ def prefix(own: np.ndarray, cells: np.ndarray) -> tuple[int, np.ndarray]:
 def checked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """Those of the pairs (a, b) of set hashes whose sets are similar enough.
 
-    Sizes and parities exclude nearly all others; only the sets that still
-    stand in a pair are built again, one for each, and moved. A bit filter of
-    fixed size finds their texts.
+    Sizes and parities exclude nearly all others; only texts whose sets still
+    stand in a pair are moved, one for each set. A bit filter of fixed size
+    finds them.
     """
     for end in "ab":
         pairs = pairs.join(nodes.select(*[F.col(c).alias(f"{c}_{end}") for c in ("node", "size", "text_hash", "parity")])
@@ -169,23 +171,24 @@ def checked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text: str) -> D
     bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
-    def sets(batches):
+    def chosen(batches):
         for part in chunks(batches, CHUNK_BYTES):
             found = {text_hash(t): t for t in part.column("text").to_pylist()}
-            found = {h: shingles(t).tobytes() for h, t in found.items()
+            found = {h: t for h, t in found.items()
                      if int(shared.value[h % FILTER_BITS >> 6]) >> (h % FILTER_BITS & 63) & 1}
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(found.values(), pa.binary())], names=["text_hash", "own"])
 
     def compare(batches):
+        latest = lru_cache(8)(shingles)  # pairs come sorted by their first text
         for batch in batches:
             good = []
-            for x, y in zip(batch.column("own_a"), batch.column("own_b")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            for x, y in zip(batch.column("own_a"), batch.column("own_b"), strict=True):
+                x, y = latest(x.as_py()), shingles(y.as_py())
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 good.append(100 * both >= SIMILAR * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    every = (docs.select(column(text).cast("binary").alias("text")).mapInArrow(sets, "text_hash long, own binary")
+    every = (docs.select(column(text).cast("binary").alias("text")).mapInArrow(chosen, "text_hash long, own binary")
              .join(ends, "text_hash", "left_semi").dropDuplicates(["text_hash"]))
     for end in "ba":
         pairs = pairs.join(every.select(*[F.col(c).alias(f"{c}_{end}") for c in every.columns]), f"text_hash_{end}")
@@ -234,6 +237,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     # Pairs that this count leaves out come up again below, unless other links join them.
     close = (met.where("node != centre").groupBy(F.col("centre").alias("a"), F.col("node").alias("b"))
              .agg(F.count("*").alias("common"), F.first("shared").alias("shared")).where("common >= shared").select("a", "b"))
+    close = kept(close)
     first = kept(checked(close, nodes, docs, text))
     placed = met.join(connected(first), "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
@@ -241,7 +245,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     across = (open_.alias("x").join(open_.alias("y"), "shingle").where("x.component < y.component")
               .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
               .agg(F.count("*").alias("common"), F.min(F.least("x.shared", "y.shared")).alias("shared"))
-              .where("common >= shared").select("a", "b"))
+              .where("common >= shared").select("a", "b").join(close, ["a", "b"], "left_anti"))
     whole = connected(first.union(checked(across, nodes, docs, text)))
     joined = rows.join(whole, "node", "left").withColumn("group", F.coalesce("component", "node"))
     lowest = joined.where("group is not null").groupBy("group").agg(F.min(F.col("row").getField(doc_id)).alias("lowest"))
