@@ -67,7 +67,8 @@ def winnowed(words: np.ndarray) -> dict[int, list[int]]:
     mixed[(parts == 0).any(0)] = np.iinfo(np.uint64).max
     least = mixed if n < WINDOW else np.minimum.reduce([np.roll(mixed, -i)[:n - WINDOW + 1] for i in range(WINDOW)])
     places: dict[int, list[int]] = {}
-    for at in np.flatnonzero(np.isin(mixed, least) & (mixed != np.iinfo(np.uint64).max)).tolist():
+    known = np.flatnonzero(mixed != np.iinfo(np.uint64).max)
+    for at in known[np.isin(mixed[known], least)].tolist():
         places.setdefault(int(mixed[at]), []).append(at)
     return places
 
@@ -87,8 +88,7 @@ class Templates:
     def find(self, text: bytes | None) -> list[dict]:
         """The matches of all templates in a text, the longest first where they overlap."""
         body = (text or b"").decode("utf-8", "replace")
-        at = [m.span() for m in _WORD.finditer(body)]
-        own = np.array([self.number.get(body[a:b].lower(), 0) for a, b in at], int)
+        own = np.array([self.number.get(w, 0) for w in map(str.lower, _WORD.findall(body))], int)
         starts = {(name, (place - offset) // BAND) for mark, places in winnowed(own).items()
                   for name, offset in self.index.get(mark, ()) for place in places}
         found = []
@@ -97,6 +97,8 @@ class Templates:
                 first, last, same = align(self.words[name], own, shift)
                 if same >= COVERAGE * len(self.words[name]):
                     found.append((-same, first, last, name))
+        # Few texts have a match, so only those pay for the places of their words.
+        at = [m.span() for m in _WORD.finditer(body)] if found else []
         taken: list[dict] = []
         for same, first, last, name in sorted(found):
             start, end = at[first][0], at[last][1]
