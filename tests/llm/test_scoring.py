@@ -31,7 +31,15 @@ def test_baseline_equals_a_count_by_hand(spark, monkeypatch):
 def test_probabilities_do_not_depend_on_neighbours_and_add_up():
     rng = np.random.default_rng(0)
     texts = [np.concatenate([[9], rng.integers(0, 9, n), [9]]) for n in (3, 70, 0, 200)]
-    classes = attention.make_classes(texts, 10, singles=4, clusters=2, rows=6)
+    first, second = scoring.neighbours(texts)
+
+    def near(place, places):
+        table = np.zeros((10, 2 * places))
+        np.add.at(table, (first, place[second]), 1)
+        np.add.at(table, (second, places + place[first]), 1)
+        return table
+
+    classes = attention.make_classes(np.bincount(second, minlength=10), near, singles=4, clusters=2, rows=6)
     within = np.log(1 / np.bincount(classes.group, minlength=classes.groups)[classes.group])
     direct = np.log(rng.dirichlet(np.ones(classes.groups), classes.rows)).astype(np.float32)
     used = np.bincount(classes.group, minlength=classes.groups) > 0
@@ -48,3 +56,12 @@ def test_probabilities_do_not_depend_on_neighbours_and_add_up():
 def test_attention_helps_on_held_out_documents(spark, data_root):
     found = queries.text_probabilities(spark, data_root("sf0.1")).where("held_out").groupBy().sum("score", "base_score").first()
     assert found[0] > 1.01 * found[1]
+
+
+def test_rare_neighbours_are_learned_from_all_texts(spark, monkeypatch):
+    docs = spark.range(6000).selectExpr("id", "if(id % 2000 = 7, 'the quartz violin', concat('the house and the garden ', id % 10)) as text")
+    asked = spark.createDataFrame([(0, "the quartz violin"), (1, "the violin quartz")], "id long, text string")
+    for common in (scoring.COMMON_PAIRS, 4):  # all counts of pairs broadcast, and most of them joined
+        monkeypatch.setattr(scoring, "COMMON_PAIRS", common)
+        score = {r.id: r.score for r in scoring.score_texts(asked, docs).collect()}
+        assert score[0] > score[1] + 2

@@ -7,6 +7,7 @@ subwords before it; the share of a subword within its class comes from counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,25 +30,24 @@ class Classes:
     groups: int
 
 
-def make_classes(samples: list[np.ndarray], vocabulary: int, singles: int = 192, clusters: int = 62,
-                 rows: int = 2048) -> Classes:
-    """Frequent subwords get a class each; others are clustered by their neighbours."""
-    stream = np.concatenate([*samples, [0]]).astype(np.int64)
-    seen = np.bincount(stream, minlength=vocabulary)
+def make_classes(seen: np.ndarray, neighbours: Callable[[np.ndarray, int], np.ndarray], singles: int = 192,
+                 clusters: int = 62, rows: int = 2048) -> Classes:
+    """Frequent subwords get a class each; others are clustered by their neighbours.
+
+    `seen` counts every subword. `neighbours` gets a place for every subword
+    and the number of places, and returns for every subword how often each
+    place comes after it and then how often before it.
+    """
+    vocabulary = len(seen)
     order = np.argsort(-seen, kind="stable")
     common, rest = order[:singles], order[singles:]
-    rest = rest[seen[rest] > 2]
-    place = np.full(vocabulary, singles)
-    place[common] = np.arange(singles)
-    which = np.full(vocabulary, -1)
-    which[rest] = np.arange(len(rest))
+    rest = rest[seen[rest] > 0]
     group = np.where(np.arange(vocabulary) % 2, singles, singles + 1)
     group[common] = np.arange(singles)
     if len(rest):
-        near = np.zeros((len(rest), 2 * (singles + 1)), np.float32)
-        for offset, (a, b) in enumerate(((stream[:-1], stream[1:]), (stream[1:], stream[:-1]))):
-            known = which[a] >= 0
-            np.add.at(near, (which[a[known]], offset * (singles + 1) + place[b[known]]), 1)
+        place = np.full(vocabulary, singles)
+        place[common] = np.arange(singles)
+        near = neighbours(place, singles + 1)[rest]
         near = np.sqrt(near / near.sum(1, keepdims=True))
         centres = near[np.linspace(0, len(rest) - 1, clusters).astype(int)]
         for _ in range(8):
@@ -58,7 +58,7 @@ def make_classes(samples: list[np.ndarray], vocabulary: int, singles: int = 192,
         group[rest] = singles + 2 + best
     groups = singles + 2 + clusters
     row = rows + group
-    row[order[:rows]] = np.arange(rows)
+    row[order[:rows]] = np.arange(min(rows, vocabulary))
     return Classes(row, group, rows + groups, groups)
 
 
@@ -78,6 +78,9 @@ class Attention:
         self.out = np.zeros((WIDTH, self.classes.groups), np.float32)
         self.near = np.zeros(CONTEXT, np.float32)
 
+    def trained(self) -> list[np.ndarray]:
+        return [self.query, self.key, self.value, self.out, self.near]
+
     def forward(self, blocks: np.ndarray, first: np.ndarray):
         """Rows seen (blocks x CONTEXT), and which blocks are a text's first, to class log odds."""
         query, key, value = (t.take(rows, 0) for t, rows in
@@ -95,7 +98,7 @@ class Attention:
     def train(self, samples: list[np.ndarray], epochs: int = 2, rate: float = 0.01) -> None:
         """Adam on the class log likelihood of the sampled texts."""
         blocks, first, target, real = cut_blocks(samples, self.classes)
-        tables = [self.query, self.key, self.value, self.out, self.near]
+        tables = self.trained()
         moments = [(np.zeros_like(t), np.zeros_like(t)) for t in tables]
         random, step = np.random.default_rng(1), 0
         for _ in range(epochs):
@@ -110,10 +113,10 @@ class Attention:
     def slopes(self, blocks, first, target, real):
         classes, (query, key, value, weight, total, gathered) = self.forward(blocks, first)
         weight = weight / total
-        error = np.exp(classes - classes.max(1, keepdims=True))
-        error /= error.sum(1, keepdims=True)
-        error[np.arange(len(target)), self.classes.group[target]] -= 1
-        error *= (real / max(1, real.sum())).astype(np.float32)[:, None]
+        share = (real / max(1, real.sum())).astype(np.float32)
+        error = np.exp(classes, out=classes)
+        error *= (share / (error @ np.ones(self.classes.groups, np.float32)))[:, None]
+        error[np.arange(len(target)), self.classes.group[target]] -= share
         back = (error @ self.out.T).reshape(gathered.shape)
         of_weight = back @ value.transpose(0, 2, 1)
         of_odds = weight * (of_weight - (weight * of_weight).sum(2, keepdims=True))
@@ -126,8 +129,8 @@ class Attention:
         flat = slope.reshape(-1, WIDTH)
         return np.stack([np.bincount(rows.ravel(), flat[:, i], self.classes.rows) for i in range(WIDTH)], 1).astype(np.float32)
 
-    def log_probability(self, texts: list[np.ndarray]) -> np.ndarray:
-        """log10 of each text's probability; a text begins and ends with the end mark."""
+    def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Natural logarithm of the probability of each subword but the texts' first, all texts in a row."""
         blocks, first, target, real = cut_blocks(texts, self.classes)
         each = np.empty(target.shape)
         for at in range(0, len(blocks), BATCH):
@@ -137,9 +140,12 @@ class Attention:
             own = classes[np.arange(len(goal)), self.classes.group[goal]]
             np.exp(classes, out=classes)
             each[part] = (own - np.log(classes @ np.ones(self.classes.groups, np.float32)) + self.within[goal]).reshape(-1, BLOCK)
-        sums = np.concatenate([[0], np.cumsum(np.where(real, each, 0))])
-        edges = np.cumsum([0, *[-(-len(t) // BLOCK) * BLOCK for t in texts]])
-        return np.diff(sums[edges]) / np.log(10)
+        return each[real]
+
+    def log_probability(self, texts: list[np.ndarray]) -> np.ndarray:
+        """log10 of each text's probability; a text begins and ends with the end mark."""
+        owner = np.repeat(np.arange(len(texts)), [len(t) - 1 for t in texts])
+        return np.bincount(owner, self.log_probabilities(texts), len(texts)) / np.log(10)
 
 
 def cut_blocks(texts: list[np.ndarray], classes: Classes):
