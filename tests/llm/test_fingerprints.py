@@ -19,12 +19,13 @@ def test_likeness_follows_jaccard_similarity(spark):
         want[i] = sum((x & y).values()) / sum((x | y).values())
         rows += [(i, 0, " ".join(a)), (i, 1, "\n".join(b))]
     texts = spark.createDataFrame(rows, "i int, side int, text string")
-    marks = fingerprints.fingerprint_texts(texts, ["i", "side"], "text", samples=64)
+    marks = fingerprints.fingerprint_texts(texts, ["i", "side"], "text")
     pairs = marks.where("side = 0").alias("a").join(marks.where("side = 1").alias("b"), "i")
-    got = pairs.select("i", fingerprints.likeness(F.col("a.marks"), F.col("b.marks"), 64).alias("near")).collect()
+    got = pairs.select("i", fingerprints.likeness(F.col("a.marks"), F.col("b.marks")).alias("near")).collect()
     assert len(got) == 60
     assert abs(sum(r.near - want[r.i] for r in got)) / 60 < 0.03
     assert max(abs(r.near - want[r.i]) for r in got) < 0.3
+    assert (sum((r.near - want[r.i]) ** 2 for r in got) / 60) ** 0.5 < 0.07
 
 
 def test_odd_texts(spark):
@@ -44,7 +45,7 @@ def test_edits_take_the_beginning_of_the_next_document(spark, data_root):
         edited = a.text[:len(a.text) - cut] + b.text[:cut]
         r = found[a.doc_id]
         assert (r.n_chars, r.edited_sha256) == (len(a.text), hashlib.sha256(edited.encode()).hexdigest())
-        share = sum(r.fingerprint[i:i + 8] == found[b.doc_id].fingerprint[i:i + 8] for i in range(0, 128, 8)) / 16
+        share = sum(r.fingerprint[i:i + 8] == found[b.doc_id].fingerprint[i:i + 8] for i in range(0, 8 * fingerprints.SAMPLES, 8)) / fingerprints.SAMPLES
         assert r.near_next == share
 
 

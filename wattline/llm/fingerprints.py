@@ -7,46 +7,27 @@ from pyspark.sql import functions as F
 
 from wattline.llm.frames import column, packed, unpacked
 
-SAMPLES = 16
+#: The standard error of a likeness is at most 1 / 16.
+SAMPLES = 64
 _SEED = 71
 
 
-def _uniform(bits: Column, shift: int, width: int) -> Column:
-    """A number between 0 and 1 from `width` of the hash's bits."""
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1)) + F.lit(0.5)) / float(1 << width)
-
-
-def sample_draw(term: Column, log_weight: Column, sample: int) -> Column:
-    """One term's entry in the draw for a sample; the least entry wins.
-
-    With r and c from Gamma(2, 1) and b uniform, all fixed by term and sample,
-    t = floor(ln w / r + b) and the entry ranks by ln c - r (t - b + 1). The
-    winning (term, t) is equal for two texts with the probability of their
-    generalised Jaccard similarity. The rank fills the upper bits of a whole
-    number, a hash of (term, t) the lower 32.
-    """
-    first = F.xxhash64(F.lit(_SEED + sample), term)
-    second = F.xxhash64(first)
-    r = -F.log(_uniform(first, 0, 21) * _uniform(first, 21, 21))
-    c = -F.log(_uniform(second, 0, 31) * _uniform(second, 31, 31))
-    b = _uniform(first, 42, 21)
-    t = F.floor(log_weight / r + b)
-    rank = F.floor((F.log(c) - r * (t - b + 1) + 512) * float(1 << 21)).cast("long")
-    mark = F.hash(term, t).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
-    return F.shiftleft(rank, 32).bitwiseOR(mark)
-
-
 def fingerprint_texts(texts: DataFrame, key: list[str], text: str, samples: int = SAMPLES) -> DataFrame:
     """(key..., marks): the winning mark of each sample, null for a text without words.
 
-    `key` names the columns that tell the rows apart. Words count as often as
-    they occur. If `texts` is partitioned by any of the
+    `key` names the columns that tell the rows apart. A word that occurs n times
+    has n units, numbered from 1, and the unit with the least hash wins a sample.
+    So two texts have equal winners with the probability of their generalised
+    Jaccard similarity. If `texts` is partitioned by any of the
     key columns, nothing moves.
     """
     words = texts.select(*key, F.explode(F.split(text, r"[\x20\x09-\x0D]+")).alias("word"))
     terms = words.select(*key, F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).groupBy(*key, "term").agg(F.count("*").alias("n"))
-    drawn = terms.withColumn("log_weight", F.log("n")).groupBy(*key).agg(
-        *[F.min(F.when(F.col("term").isNotNull(), sample_draw(F.col("term"), F.col("log_weight"), i))).alias(f"draw{i}") for i in range(samples)])
+    turns = F.when(F.col("term").isNotNull(), F.sequence(F.lit(1).cast("long"), "n")).otherwise(F.array(F.lit(None).cast("long")))
+    units = terms.select(*key, "term", F.explode(turns).alias("turn")).select(
+        *key, F.when(F.col("turn").isNotNull(), F.xxhash64("term", "turn")).alias("unit"))
+    drawn = units.groupBy(*key).agg(
+        *[F.min(F.when(F.col("unit").isNotNull(), F.xxhash64(F.lit(_SEED + i), "unit"))).alias(f"draw{i}") for i in range(samples)])
     marks = F.array(*[F.col(f"draw{i}").bitwiseAND(F.lit(0xFFFFFFFF)) for i in range(samples)])
     return drawn.select(*key, F.when(F.col("draw0").isNotNull(), marks).alias("marks"))
 
