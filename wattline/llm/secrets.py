@@ -16,8 +16,8 @@ FORMS = {
     "access": (r"AKIA[A-Z0-9]{16,}", None),
     "hex": (r"[0-9a-f]{24,}", None),
 }
-#: Strings that are tested for randomness: long, and with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+#: Strings that are tested for randomness; shorter ones say too little to tell a key from a word.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}"
 #: Expected share of ordinary strings among those reported.
 FALSE_SHARE = 0.01
 #: Alphabets from the narrowest: pattern, size, chance that two letters of ordinary writing agree, chance
@@ -142,13 +142,16 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     limits = discovery_limits(randomness(strings).withColumn("size_class", size_class))
     rows = packed(docs, known=known_spans(body), candidates=matches(body, CANDIDATE), id=F.monotonically_increasing_id())
     outside = F.filter("candidates", lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
-    each = randomness(rows.select("row", "known", "id", F.explode_outer(outside).alias("one")).select(
-        "row", "known", "id", "one.start", "one.end", "one.found")).withColumn("size_class", size_class)
+    # Only a row's first string carries the row, so that texts are not copied for each string.
+    each = randomness(rows.select(F.struct("row", "known").alias("own"), "id", F.posexplode_outer(outside).alias("at", "one")).select(
+        F.when(F.coalesce("at", F.lit(0)) == 0, F.col("own")).alias("own"), "id", "one.start", "one.end", "one.found")).withColumn(
+        "size_class", size_class)
     # There is one limit for each doubling of the length, so the limits are always few.
     judged = each.join(F.broadcast(limits), "size_class", "left")
     span = F.when(F.col("p_value") <= F.col("limit"),
                   F.struct("start", F.lit(len(FORMS)).alias("order"), "end", F.lit("random").alias("kind")))
-    found = judged.groupBy("id").agg(F.first(F.struct("row", "known")).alias("own"), F.array_sort(F.collect_list(span)).alias("random"))
+    found = (judged.select("id", "own", span.alias("span")).where("own is not null or span is not null").groupBy("id")
+             .agg(F.first("own", ignorenulls=True).alias("own"), F.array_sort(F.collect_list("span")).alias("random")))
     return unpacked(found.select("own.row", "own.known", "random"), known=F.col("known"), random=F.col("random"))
 
 
