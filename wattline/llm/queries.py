@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import decontamination, fingerprints, frames, language, licenses, mixing, near_duplicates, scoring, secrets, sharding, toxicity
+from wattline.llm import byte_pairs, decontamination, fingerprints, frames, language, licenses, mixing, near_duplicates, scoring, secrets, sharding, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -110,3 +110,10 @@ def license_spans(spark: SparkSession, root: str) -> DataFrame:
     """License notices in every document, with how much of each is there and where."""
     return licenses.find_licenses(table(spark, root, "documents"), keep=["doc_id"]).select(
         "doc_id", F.size("licenses").alias("n_licenses"), "licenses")
+
+
+def token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token ids, and what they decode to, as checksums."""
+    encoded = byte_pairs.encode_texts(table(spark, root, "documents"), keep=["doc_id"])
+    return byte_pairs.decode_ids(encoded).select(
+        "doc_id", "n_tokens", sha256_of(F.col("ids")).alias("ids_sha256"), sha256_of(F.col("decoded")).alias("decoded_sha256"))
