@@ -1,12 +1,11 @@
-"""Fingerprints: likeness against generalised Jaccard similarity, edits by hand."""
+"""Fingerprints: likeness against generalised Jaccard similarity, and odd texts."""
 
-import hashlib
 import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from wattline.llm import fingerprints, frames, queries
+from wattline.llm import fingerprints, frames
 
 
 def test_likeness_follows_jaccard_similarity(spark):
@@ -19,9 +18,9 @@ def test_likeness_follows_jaccard_similarity(spark):
         want[i] = sum((x & y).values()) / sum((x | y).values())
         rows += [(i, 0, " ".join(a)), (i, 1, "\n".join(b))]
     texts = spark.createDataFrame(rows, "i int, side int, text string")
-    marks = fingerprints.fingerprint_texts(texts, ["i", "side"], "text")
-    pairs = marks.where("side = 0").alias("a").join(marks.where("side = 1").alias("b"), "i")
-    got = pairs.select("i", fingerprints.likeness(F.col("a.marks"), F.col("b.marks")).alias("near")).collect()
+    pairs = texts.groupBy("i").agg(*[F.max(F.when(F.col("side") == s, F.col("text"))).alias(c) for s, c in enumerate("ab")])
+    marks = fingerprints.samples_of(fingerprints.term_weights(pairs, ["i"], ["a", "b"]), ["i"], ["a", "b"])
+    got = marks.select("i", fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect()
     assert len(got) == 60
     assert abs(sum(r.near - want[r.i] for r in got)) / 60 < 0.03
     assert max(abs(r.near - want[r.i]) for r in got) < 0.3
@@ -36,21 +35,8 @@ def test_odd_texts(spark):
     assert fingerprints.fingerprint(docs.limit(0)).count() == 0
 
 
-def test_edits_take_the_beginning_of_the_next_document(spark, data_root):
-    docs = spark.read.parquet(f"{data_root('sf0.001')}/documents.parquet").orderBy("doc_id").collect()
-    found = {r.doc_id: r for r in queries.document_fingerprints(spark, data_root("sf0.001")).collect()}
-    assert len(found) == len(docs)
-    for a, b in zip(docs, docs[1:] + docs[:1]):
-        cut = len(a.text) // 4
-        edited = a.text[:len(a.text) - cut] + b.text[:cut]
-        r = found[a.doc_id]
-        assert (r.n_chars, r.edited_sha256) == (len(a.text), hashlib.sha256(edited.encode()).hexdigest())
-        share = sum(r.fingerprint[i:i + 8] == found[b.doc_id].fingerprint[i:i + 8] for i in range(0, 8 * fingerprints.SAMPLES, 8)) / fingerprints.SAMPLES
-        assert r.near_next == share
-
-
 def test_next_row_across_slices(spark):
     rows = spark.createDataFrame([(i * i, str(i)) for i in range(200)], "key long, name string").repartition(7)
-    got = frames.with_next(frames.in_slices(rows, "key", 16), "key", "name", "name").collect()
+    got = frames.with_next(frames.in_slices(rows, "key", 10), "key", "name", "name").collect()
     assert len({r.slice for r in got}) > 8
     assert all(int(r.next) == (int(r.name) + 1) % 200 for r in got)

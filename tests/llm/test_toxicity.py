@@ -1,5 +1,6 @@
 """Toxicity scores: held-out accuracy, odd texts and missing labels."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from wattline.llm import queries, toxicity
@@ -12,7 +13,7 @@ def test_held_out_labels_are_predicted(spark, data_root):
         F.sum(F.col("predicted") * F.col("toxic")), F.sum("toxic"),
         F.sum(F.col("predicted") * (1 - F.col("toxic"))), F.sum(1 - F.col("toxic"))).first()
     # About one toxic label in twenty-five has no sign in its text.
-    assert toxic > 50 and caught / toxic > 0.85 and wrong / clean < 0.01
+    assert toxic > 50 and caught / toxic >= 0.9 and wrong / clean < 0.01
 
 
 def test_odd_texts_and_missing_labels(spark):
@@ -26,3 +27,26 @@ def test_odd_texts_and_missing_labels(spark):
     untrained = toxicity.train(docs, labels.limit(0))
     assert {r.predicted for r in toxicity.score(docs, untrained).collect()} == {0}
     assert toxicity.score(docs.limit(0), untrained).count() == 0
+
+
+def test_label_model_weighs_voters_by_accuracy():
+    # Ten voters of known accuracy, one of them copied five times, and labels of which 1 in 20 is wrong.
+    random = np.random.default_rng(2)
+    truth = random.random(6000) < 0.3
+    accuracy = np.array([0.95, 0.9, 0.9, 0.85, 0.85, 0.8, 0.8, 0.75, 0.7, 0.6])
+    votes = (random.random((6000, 10)) < accuracy) == truth[:, None]
+    votes = np.hstack([votes, np.repeat(votes[:, 9:], 5, 1)]).astype(float)
+    given = np.where(random.random(6000) < 0.05, ~truth, truth).astype(float)
+    found = toxicity.label_posterior(votes, given, accuracy=0.95) > 0.5
+    assert (found == truth).mean() > 0.975 > (given == truth).mean() + 0.02
+    assert (toxicity.label_posterior(np.zeros((50, 3)), np.arange(50) % 2.0) > 0.5).tolist() == [False, True] * 25
+
+
+def test_classifier_finds_the_best_weights():
+    random = np.random.default_rng(5)
+    dense = (random.random((400, 8)) < 0.3).astype(float)
+    dense[:, -1] = 1
+    target = random.random(400)
+    weights = toxicity.fit_linear(*np.nonzero(dense), 8, target)
+    slope = dense.T @ (toxicity.logistic(dense @ weights) - target) + np.array([1.0] * 7 + [1e-3]) * weights
+    assert np.abs(slope).max() < 1e-4

@@ -28,7 +28,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCHES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Stretches whose tokens a task remembers, each at most so many characters long.
-HELD_STRETCHES, HELD_LENGTH = 500_000, 64
+HELD_STRETCHES, HELD_LENGTH = 250_000, 64
 
 
 class BytePairs(dict):
@@ -41,7 +41,7 @@ class BytePairs(dict):
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.length = {rank: len(token) for rank, token in self.tokens.items()}
         self.halves: dict[int, tuple[int, int]] = {}
-        self.fits = lru_cache(1 << 20)(self._fits)
+        self.fits = lru_cache(1 << 18)(self._fits)
         self.shorter: dict[int, int | None] = {}
         self.find = ahocorasick.Automaton()
         for rank in sorted(self.tokens):

@@ -9,32 +9,61 @@ from wattline.llm.frames import column, packed, unpacked
 
 #: The standard error of a likeness is at most 1 / 16.
 SAMPLES = 64
+#: Draws that one row of the aggregation holds, few enough for compiled code.
+AT_ONCE = 16
 _SEED = 71
 
 
-def fingerprint_texts(texts: DataFrame, key: list[str], text: str, samples: int = SAMPLES) -> DataFrame:
-    """(key..., marks): the winning mark of each sample, null for a text without words.
+def term_weights(texts: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """(key..., term, a weight for each text column): how often each text of a row has each word.
 
-    `key` names the columns that tell the rows apart. A word that occurs n times
-    has n units, numbered from 1, and the unit with the least hash wins a sample.
-    So two texts have equal winners with the probability of their generalised
-    Jaccard similarity. If `texts` is partitioned by any of the
-    key columns, nothing moves.
+    A text without words leaves a row with the term null and the weight 0. If
+    `texts` is partitioned by any of the key columns, nothing moves.
     """
-    words = texts.select(*key, F.explode(F.split(text, r"[\x20\x09-\x0D]+")).alias("word"))
-    terms = words.select(*key, F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).groupBy(*key, "term").agg(F.count("*").alias("n"))
-    turns = F.when(F.col("term").isNotNull(), F.sequence(F.lit(1).cast("long"), "n")).otherwise(F.array(F.lit(None).cast("long")))
-    units = terms.select(*key, "term", F.explode(turns).alias("turn")).select(
-        *key, F.when(F.col("turn").isNotNull(), F.xxhash64("term", "turn")).alias("unit"))
-    drawn = units.groupBy(*key).agg(
-        *[F.min(F.when(F.col("unit").isNotNull(), F.xxhash64(F.lit(_SEED + i), "unit"))).alias(f"draw{i}") for i in range(samples)])
-    marks = F.array(*[F.col(f"draw{i}").bitwiseAND(F.lit(0xFFFFFFFF)) for i in range(samples)])
-    return drawn.select(*key, F.when(F.col("draw0").isNotNull(), marks).alias("marks"))
+    words = texts.select(*key, F.posexplode(F.array(*columns)).alias("of", "text")).select(
+        *key, "of", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
+    return words.groupBy(*key, F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).agg(
+        *[F.count_if((F.col("of") == i) & (F.col("word") != "")).alias(c) for i, c in enumerate(columns)])
+
+
+def samples_of(terms: DataFrame, key: list[str], weights: list[str], samples: int = SAMPLES) -> DataFrame:
+    """(key..., the winners of each weight column): one 32-bit number for each sample, null without weights.
+
+    For each sample a term draws r and c from the gamma distribution of shape 2
+    and b uniformly. They depend on the term only, so texts share them. The
+    weight w then lies on the step t = floor(ln w / r + b), and the term with
+    the least c * exp(-r * (t - b + 1)) wins with its step. Two weightings have
+    equal winners with the probability of their generalised Jaccard similarity.
+    """
+    parts = -(-samples * len(weights) // AT_ONCE)
+    each = -(-samples // parts)
+    logs = terms.select(*key, "term", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
+                        *[F.log(w).alias(w) for w in weights])  # null for the weight 0
+    half = lambda h, right: (F.shiftrightunsigned(h, 32) if right else h.bitwiseAND(F.lit(0xFFFFFFFF))) * 2.0 ** -32 + 2.0 ** -33
+    draws = []
+    for i in range(each):
+        hashes = [F.xxhash64(F.lit(_SEED + 3 * i + j), "part", "term") for j in range(3)]
+        r, c = (-F.log(half(h, False) * half(h, True)) for h in hashes[:2])
+        b = half(hashes[2], False)
+        for w in weights:
+            step = F.floor(F.col(w) / r + b)
+            # The order of the values in the upper bits, the winner's number in the lower ones.
+            value = ((F.log(c) - r * (step - b + 1) + 160) * 2.0 ** 23).cast("long")
+            winner = F.xxhash64("term", step).bitwiseAND(F.lit(0xFFFFFFFF))
+            draws.append(F.min(F.shiftleft(value, 32).bitwiseOR(winner)).alias(f"{w}{i}"))
+    won = logs.groupBy(*key, "part").agg(*draws)
+    marks = {w: F.when(F.col(f"{w}0").isNotNull(), F.array(*[(F.col(f"{w}{i}").bitwiseAND(F.lit(0xFFFFFFFF)) - (1 << 31)).cast("int") for i in range(each)]))
+             for w in weights}
+    if parts == 1:
+        return won.select(*key, *[m.alias(w) for w, m in marks.items()])
+    joined = won.select(*key, F.struct("part", *[m.alias(w) for w, m in marks.items()]).alias("won")).groupBy(*key).agg(
+        F.sort_array(F.collect_list("won")).alias("won"))
+    return joined.select(*key, *[F.when(F.col("won")[0][w].isNotNull(), F.slice(F.flatten(F.col("won")[w]), 1, samples)).alias(w) for w in weights])
 
 
 def as_text(marks: Column) -> Column:
     """Eight hex digits for each sample; '' for a text without words."""
-    return F.coalesce(F.array_join(F.transform(marks, lambda m: F.lpad(F.lower(F.hex(m)), 8, "0")), ""), F.lit(""))
+    return F.coalesce(F.array_join(F.transform(marks, lambda m: F.lower(F.lpad(F.hex(m.cast("long") + (1 << 31)), 8, "0"))), ""), F.lit(""))
 
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
@@ -52,5 +81,6 @@ def fingerprint(docs: DataFrame, text: str = "text", samples: int = SAMPLES) ->
     fingerprinted once each, however often they occur.
     """
     rows = packed(docs, text=column(text)).withColumn("same", F.sha2(F.coalesce("text", F.lit("")), 256))
-    marks = fingerprint_texts(rows.groupBy("same").agg(F.first("text").alias("text")), ["same"], "text", samples)
+    terms = term_weights(rows.groupBy("same").agg(F.coalesce(F.first("text"), F.lit("")).alias("text")), ["same"], ["text"])
+    marks = samples_of(terms, ["same"], ["text"], samples).withColumnRenamed("text", "marks")
     return unpacked(rows.join(marks, "same", "left"), fingerprint=as_text(F.col("marks")))

@@ -93,11 +93,23 @@ def _one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def in_slices(rows: DataFrame, key: str, slices: int = 256) -> DataFrame:
-    """Add `slice`: the rows in `key` order, cut at quantiles into about equal slices."""
-    bounds = sorted({*rows.approxQuantile(key, [i / slices for i in range(1, slices)], 0.25 / slices)})
-    below = F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col(key)) if bounds else F.array()
-    return rows.withColumn("slice", F.size(below))
+def in_slices(rows: DataFrame, key: str, most: int = 1000) -> DataFrame:
+    """Add `slice`: the rows in `key` order, cut into slices of about `most` rows, each in a task of its own.
+
+    Up to 256 slices end at quantiles; more are cut evenly between these, which
+    suits keys that have no large gaps.
+    """
+    needed = -(-rows.count() // most)
+    cuts = min(256, max(1, needed))
+    bounds = sorted({*rows.approxQuantile(key, [i / cuts for i in range(cuts + 1)], 0.25 / cuts)})
+    if len(bounds) < 2:
+        return rows.withColumn("slice", F.lit(0).cast("long"))
+    steps, edges = -(-needed // cuts), F.array(*[F.lit(b) for b in bounds])
+    at = F.least(F.lit(len(bounds) - 2), F.greatest(F.lit(0), F.size(F.filter(edges, lambda b: b <= F.col(key))) - 1))
+    share = (F.col(key) - edges[F.col("slice")]) / (edges[F.col("slice") + 1] - edges[F.col("slice")])
+    step = F.least(F.lit(steps - 1), F.greatest(F.lit(0), F.floor(share * steps)))
+    return (rows.withColumn("slice", at).withColumn("slice", (F.col("slice") * steps + step).cast("long"))
+            .repartition(max(1, needed), "slice"))
 
 
 def with_next(sliced: DataFrame, key: str, ties: str, value: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import byte_pairs, decontamination, fingerprints, frames, language, licenses, mixing, near_duplicates, scoring, secrets, sharding, toxicity
+from wattline.llm import byte_pairs, decontamination, language, licenses, mixing, near_duplicates, scoring, secrets, sharding, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -69,29 +69,6 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return scoring.score_texts(docs, docs.where(~F.col("held_out")), keep=["doc_id", "held_out"])
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of every document and of an edit of it, whose last quarter is
-    the beginning of the next document; a null id comes before all others."""
-    docs = frames.in_slices(table(spark, root, "documents").select(
-        "doc_id", F.coalesce("doc_id", F.lit(-1 << 63)).alias("key"), F.coalesce("text", F.lit("")).alias("text")), "key")
-    size = F.length("text")
-    changed = F.floor(size / 4).cast("int")
-    edits = frames.with_next(docs, "key", "text", "text").withColumn("edited", F.concat(
-        F.substring("text", F.lit(1), size - changed), F.substring("next", F.lit(1), changed)))
-    both = edits.select("slice", "place", F.posexplode(F.array("text", "edited")).alias("edit", "text"))
-    marks = fingerprints.fingerprint_texts(both, ["slice", "place", "edit"], "text").groupBy("slice", "place").agg(
-        F.max(F.when(F.col("edit") == 0, F.col("marks"))).alias("marks"),
-        F.max(F.when(F.col("edit") == 1, F.col("marks"))).alias("edited_marks"))
-    found = frames.kept(edits.select("slice", "place", "doc_id", size.cast("long").alias("n_chars"),
-                                     F.sha2("edited", 256).alias("edited_sha256")).join(marks, ["slice", "place"]))
-    paired = frames.with_next(found.withColumnRenamed("place", "key").withColumn("own", F.struct("marks")), "key", "key", "own")
-    return paired.select(
-        "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(F.col("marks")).alias("fingerprint"),
-        fingerprints.as_text(F.col("edited_marks")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
-        fingerprints.likeness(F.col("marks"), F.col("next.marks")).alias("near_next"))
-
-
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds secrets of known forms, and strings too random to be language."""
     found = secrets.find_secrets(table(spark, root, "documents").select("doc_id", "text"))

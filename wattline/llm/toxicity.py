@@ -15,8 +15,8 @@ from wattline.llm.frames import column
 
 #: The models are fitted on at most about this many labelled rows.
 SAMPLE_ROWS = 20_000
-#: Words and stems in all lexicons together.
-LEXICON_TERMS = 512
+#: How often given labels are right; the label model takes it as known.
+LABEL_ACCURACY = 0.999
 #: Least G statistic of a term's tie to the label; 20 is met by chance once in 100,000 terms.
 LEAST_TIE = 20.0
 #: Bytes of a word that count as its stem.
@@ -76,27 +76,40 @@ class Voters:
         near = {w for w in own if w[:STEMS[0]] in self.heads}
         return [self.number[t] for t in terms(near) if t in self.number], [p(text or b"", own) for p in PATTERNS]
 
-    def matrix(self, rows: list[tuple[list[int], list[bool]]]) -> tuple[np.ndarray, np.ndarray]:
-        """Terms present, and the votes of lexicons and patterns, one row for each text."""
-        present = np.zeros((len(rows), len(self.number)), np.float32)
+    def votes(self, rows: list[tuple[list[int], list[bool]]]) -> np.ndarray:
+        """The votes of lexicons and patterns, one row for each text's features."""
         votes = np.zeros((len(rows), self.lexicons + len(PATTERNS)), np.float32)
         for i, (found, patterns) in enumerate(rows):
-            present[i, found] = 1
             votes[i, self.lexicon[found]] = 1
             votes[i, self.lexicons:] = patterns
-        return present, votes
+        return votes
 
+    def signs(self, rows: list[tuple[list[int], list[bool]]]) -> tuple[np.ndarray, np.ndarray]:
+        """(text, sign) for all that holds of a text: the votes cast, the terms present, and one sign of every text."""
+        text, vote = np.nonzero(self.votes(rows))
+        size = [len(found) for found, _ in rows]
+        first = self.lexicons + len(PATTERNS)
+        terms = np.fromiter((t for found, _ in rows for t in found), np.int64, sum(size))
+        every = np.arange(len(rows))
+        return (np.concatenate([text, np.repeat(every, size), every]),
+                np.concatenate([vote, terms + first, np.full(len(rows), self.n_signs - 1)]))
 
-def label_posterior(votes: np.ndarray, prior: np.ndarray, rounds: int = 25) -> np.ndarray:
-    """P(toxic | votes) under a generative model fitted by expectation maximisation.
+    @property
+    def n_signs(self) -> int:
+        return self.lexicons + len(PATTERNS) + len(self.number) + 1
+
+
+def label_posterior(votes: np.ndarray, given: np.ndarray, accuracy: float = LABEL_ACCURACY, rounds: int = 25) -> np.ndarray:
+    """P(toxic | votes, given label) under a generative model fitted by expectation maximisation.
 
     Given the class, each voter depends on the voter it is most correlated
-    with (a tree), so lexicons that repeat each other do not count twice.
-    `prior` is the first guess for each row.
+    with (a tree), so lexicons that repeat each other do not count twice. The
+    `given` label of a row is one more voter, right in a share `accuracy` of
+    all rows, so only strong votes against it change it.
     """
     voters = votes.shape[1]
     cells = votes.astype(int)
-    toxic = prior > 0.5
+    toxic = given > 0.5
     centred = votes.astype(float)
     for side in (toxic, ~toxic):
         centred[side] -= centred[side].mean(0) if side.any() else 0
@@ -108,11 +121,12 @@ def label_posterior(votes: np.ndarray, prior: np.ndarray, rounds: int = 25) -> n
         best = np.unravel_index(linked[np.ix_(out, inside)].argmax(), (len(out), len(inside)))
         parent[out[best[0]]] = inside[best[1]]
         inside.append(int(out[best[0]]))
-    posterior = prior.astype(float)
+    posterior = given.astype(float)
     for _ in range(rounds):
         joint = np.zeros((len(votes), 2))
         for side, weight in enumerate((1 - posterior, posterior)):
             joint[:, side] = np.log((weight.sum() + 1) / (len(votes) + 2))
+            joint[:, side] += np.log(np.where(toxic == side, accuracy, 1 - accuracy))
             for voter in range(voters):
                 given = cells[:, parent[voter]] if parent[voter] >= 0 else np.zeros(len(votes), int)
                 table = np.bincount(given * 2 + cells[:, voter], weights=weight, minlength=4).reshape(2, 2) + 0.5
@@ -121,16 +135,38 @@ def label_posterior(votes: np.ndarray, prior: np.ndarray, rounds: int = 25) -> n
     return posterior
 
 
-def fit_linear(features: np.ndarray, target: np.ndarray, ridge: float = 1.0, rounds: int = 12) -> np.ndarray:
-    """Logistic regression on soft labels by Newton's method; the last weight is the intercept."""
-    x = np.hstack([features, np.ones((len(features), 1), features.dtype)]).astype(float)
-    weights = np.zeros(x.shape[1])
-    penalty = np.full(x.shape[1], ridge)
+def logistic(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
+def fit_linear(text: np.ndarray, sign: np.ndarray, signs: int, target: np.ndarray, ridge: float = 1.0, rounds: int = 12) -> np.ndarray:
+    """Logistic regression on soft labels by Newton's method; the last sign is the intercept.
+
+    Each step is solved by conjugate gradients on the list of signs, so memory
+    grows with what the texts hold, not with texts times signs.
+    """
+    penalty = np.full(signs, ridge)
     penalty[-1] = 1e-3
+    weights = np.zeros(signs)
+    of_texts = lambda w: np.bincount(text, w[sign], len(target))
+    of_signs = lambda t: np.bincount(sign, t[text], signs)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - target) + penalty * weights
-        weights -= np.linalg.solve((x.T * (p * (1 - p))) @ x + np.diag(penalty), slope)
+        p = logistic(of_texts(weights))
+        curve = p * (1 - p)
+        rest = of_signs(p - target) + penalty * weights
+        scale = 1 / (of_signs(curve) + penalty)
+        step, way, size = np.zeros(signs), scale * rest, rest @ (scale * rest)
+        enough = 1e-10 * size
+        for _ in range(200):
+            if size <= enough:
+                break
+            bent = of_signs(curve * of_texts(way)) + penalty * way
+            far = size / (way @ bent)
+            step += far * way
+            rest = rest - far * bent
+            size, before = rest @ (scale * rest), size
+            way = scale * rest + size / before * way
+        weights -= step
     return weights
 
 
@@ -148,19 +184,18 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
     sample = each.where(F.abs(F.xxhash64(F.lit(5), "labelled_id") % 1_000_000) < share * 1_000_000)
     marked = docs.join(F.broadcast(sample), column(doc_id) == F.col("labelled_id")).select(
         column(text).cast("binary").alias("text"), F.col("toxic"))
-    strongest = term_ties(marked).where(F.col("tie") >= LEAST_TIE).orderBy(F.desc("tie"), "term").limit(LEXICON_TERMS)
+    strongest = term_ties(marked).where(F.col("tie") >= LEAST_TIE).orderBy(F.desc("tie"), "term")
     voters = Voters({bytes(r.term): i for i, r in enumerate(strongest.collect())})
 
     def look(texts, _):
         return zip(*[voters.features(t) for t in texts], strict=True)
 
     seen = annotate(marked, "text", "terms array<int>, patterns array<boolean>", look, ["toxic"]).collect()
-    if not seen:
-        return voters, np.append(np.zeros(len(voters.number) + voters.lexicons + len(PATTERNS)), -30.0)
-    present, votes = voters.matrix([(r.terms, r.patterns) for r in seen])
-    given = np.array([r.toxic for r in seen], np.float32)
-    posterior = label_posterior(np.hstack([votes, given[:, None]]), given)
-    return voters, fit_linear(np.hstack([present, votes]), posterior)
+    rows = [(r.terms, r.patterns) for r in seen]
+    if not rows:
+        return voters, np.append(np.zeros(voters.n_signs - 1), -30.0)
+    posterior = label_posterior(voters.votes(rows), np.array([r.toxic for r in seen], np.float32))
+    return voters, fit_linear(*voters.signs(rows), voters.n_signs, posterior)
 
 
 def score(docs: DataFrame, model: tuple[Voters, np.ndarray], text: str = "text", threshold: float = 0.3,
@@ -174,9 +209,8 @@ def score(docs: DataFrame, model: tuple[Voters, np.ndarray], text: str = "text",
 
     def work(texts, _):
         voters, weights = shared.value
-        present, votes = voters.matrix([voters.features(t) for t in texts])
-        p = 1 / (1 + np.exp(-np.clip(present @ weights[:present.shape[1]]
-                                     + votes @ weights[present.shape[1]:-1] + weights[-1], -30, 30)))
+        text, sign = voters.signs([voters.features(t) for t in texts])
+        p = logistic(np.bincount(text, weights[sign], len(texts)))
         return p, (p >= threshold).astype(int)
 
     return annotate(docs, text, "score double, predicted int", work, keep)
