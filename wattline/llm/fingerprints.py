@@ -66,10 +66,10 @@ def as_text(marks: Column) -> Column:
     return F.coalesce(F.array_join(F.transform(marks, lambda m: F.lower(F.lpad(F.hex(m.cast("long") + (1 << 31)), 8, "0"))), ""), F.lit(""))
 
 
-def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
+def likeness(a: Column, b: Column) -> Column:
     """Share of equal samples, an estimate of generalised Jaccard similarity; texts without words are alike."""
-    equal = sum((F.coalesce((a[i] == b[i]).cast("int"), F.lit(0)) for i in range(samples)), start=F.lit(0))
-    return F.when(a.isNull() & b.isNull(), 1.0).otherwise(equal / float(samples))
+    equal = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
+    return F.when(a.isNull() & b.isNull(), 1.0).when(a.isNull() | b.isNull(), 0.0).otherwise(equal / F.size(a).cast("double"))
 
 
 def fingerprint(docs: DataFrame, text: str = "text", samples: int = SAMPLES) -> DataFrame:

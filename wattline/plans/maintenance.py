@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.plans import jobs
+from wattline.plans.nights import finished_nights, ingest_nights
 from wattline.sources import store
 from wattline.sources.tables import PAYLOADS_SCHEMA, READINGS_SCHEMA
 from wattline.sources.warehouse import Warehouse
@@ -29,8 +30,9 @@ def nightly_maintenance(spark: SparkSession, wh: Warehouse, as_of: datetime,
         store.ensure_table(spark, path, READINGS_SCHEMA)
     report.append(("ensure_tables", 0))
     raw = spark.read.schema(PAYLOADS_SCHEMA).parquet(wh.landed_payloads)
-    new = jobs.ingest_payloads(spark, raw, wh.readings, wh.quarantine)
-    report.append(("ingest_payloads", new.count()))
+    before = {r.day for r in finished_nights(spark, wh).collect()}
+    nights = ingest_nights(spark, raw, wh).collect()
+    report.append(("ingest_payloads", sum(r.appended for r in nights if r.day not in before)))
     readings = jobs.read_readings(spark, wh.readings)
     for unit, path, (start, end) in (("day", wh.daily_summary, DAILY_WINDOW),
                                      ("month", wh.monthly_summary, MONTHLY_WINDOW)):
