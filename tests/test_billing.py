@@ -12,7 +12,7 @@ from tests.compare import assert_same
 from tests.conftest import duck_for
 from tests.test_jobs import frame, reading, t
 from wattline.operators.asof import readings_at
-from wattline.plans import billing
+from wattline.plans import billing, energy
 from wattline.sources.tables import readings
 
 CASES = [(billing.monthly_meter_statement, billing.MONTHLY_METER_STATEMENT_SQL),
@@ -73,3 +73,12 @@ def test_latest_reading_across_days(spark):
     found = readings_at(asked, rows, ["p1"], timedelta(days=2)).orderBy("tm").collect()
     assert [r.reading and int(r.reading.p1) for r in found] == [1, 1, None, 4, 4, None]
     assert readings_at(asked.limit(0), rows, ["p1"], timedelta(days=2)).count() == 0
+
+
+def test_year_to_date_curves(spark):
+    # Made up: two years of one meter, with a day missing and a net export.
+    daily = spark.createDataFrame([(1, 2023, 1, Decimal(5)), (1, 2023, 60, Decimal(-2)), (1, 2024, 1, Decimal(7)), (1, 2024, 60, Decimal(1))],
+                                  "meter_id long, year int, doy int, net_kwh decimal(18,3)")
+    curves = energy.overlay(energy.ytd(daily)).collect()
+    assert sorted((r.metric, str(r.time.date()), int(r.value)) for r in curves) == [
+        ("2023", "2000-01-01", 5), ("2023", "2000-02-29", 3), ("2024", "2000-01-01", 7), ("2024", "2000-02-29", 8)]

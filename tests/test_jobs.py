@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from decimal import Decimal
 
@@ -232,3 +233,15 @@ def test_sync_from_empty_source_inserts_nothing(spark):
     target = _table(spark, "sync_empty", [reading(2, t("2024-02-01 00:00"), id_=1)])
     assert jobs.sync_missing_rows(spark, frame(spark, []), target).count() == 0
     assert jobs.read_readings(spark, target).count() == 1
+
+
+def test_refresh_empties_only_the_day_that_lost_its_readings(spark):
+    days = ["2024-05-01", "2024-05-02", "2024-05-03"]
+    rows = frame(spark, [reading(1, t(f"{d} 10:00"), i) for i, d in enumerate(days)])
+    path = new_work_dir(spark, "emptied")
+    jobs.rebuild_summary(spark, rows, path, "day")
+    kept = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/day=2024-05-01*/*.parquet")}
+    left = rows.filter(F.to_date("tm") != dt.date(2024, 5, 2))
+    out = jobs.refresh_summary(spark, left, path, t("2024-05-04 00:00"), (2, "days"), (0, "days"), "day")
+    assert sorted(str(r.day.date()) for r in out.collect()) == [days[0], days[2]]
+    assert kept and kept == {f: os.stat(f).st_mtime_ns for f in kept}

@@ -24,8 +24,6 @@ CASES = [
     (status.status_series, status.STATUS_SERIES_SQL),
     (status.hourly_status_counts, status.HOURLY_STATUS_COUNTS_SQL),
     (energy.daily_net, energy.DAILY_NET_SQL),
-    (energy.ytd_cumulative, energy.YTD_CUMULATIVE_SQL),
-    (energy.year_overlay, energy.YEAR_OVERLAY_SQL),
 ]
 
 

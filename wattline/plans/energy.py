@@ -74,18 +74,3 @@ SELECT meter_id, CAST(timezone('UTC', tm) AS DATE) AS day,
 FROM interval_energy WHERE tm >= TIMESTAMPTZ '2019-01-01 00:00:00+00'
 GROUP BY ALL
 """
-
-YTD_CUMULATIVE_SQL = f"""
-SELECT meter_id, year, doy,
-  CAST(sum(net_kwh) OVER (PARTITION BY meter_id, year ORDER BY doy
-                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,3))
-    AS cumulative_kwh
-FROM ({DAILY_NET_SQL})
-"""
-
-YEAR_OVERLAY_SQL = f"""
-SELECT meter_id, CAST(year AS VARCHAR) AS metric,
-  CAST(DATE '2000-01-01' + (doy - 1) * INTERVAL 1 DAY AS TIMESTAMP) AS time,
-  cumulative_kwh AS value
-FROM ({YTD_CUMULATIVE_SQL})
-"""

@@ -188,6 +188,7 @@ def check_replica_agreement(spark: SparkSession, local: DataFrame, remote: DataF
 def backfill_row_ids(spark: SparkSession, path: str, node: str = "A") -> DataFrame:
     """Give rows without ``id`` new ids after the current maximum (and their
     uid), rewriting the table; existing ids stay. Returns the changed rows."""
+    store.finish_swap(spark, path)
     table = read_readings(spark, path)
     start = _max_id(table) + 1
     filled = derive_uid(with_dense_ids(table.filter(F.col("id").isNull()), start), node)
@@ -198,10 +199,7 @@ def backfill_row_ids(spark: SparkSession, path: str, node: str = "A") -> DataFra
         table = table.join(F.broadcast(filled.select(DATE_PARTITION).distinct().withColumnRenamed(DATE_PARTITION, "changed")),
                            F.col(DATE_PARTITION).eqNullSafe(F.col("changed")), "left_semi")
     whole = _materialise(table.filter(F.col("id").isNotNull()).unionByName(filled))
-    if dated:
-        store.overwrite_partitions(whole, path, DATE_PARTITION)
-    else:
-        store.replace_table(whole, path)
+    store.swap_in(whole, path, DATE_PARTITION if dated else None)
     return filled.select(*READINGS_SCHEMA.fieldNames())
 
 
@@ -239,6 +237,7 @@ def refresh_summary(spark: SparkSession, readings: DataFrame, path: str, as_of:
     ``[as_of - start_offset, as_of - end_offset)`` from all readings and
     rewrite only their partitions; every other bucket keeps its stored rows.
     Offsets are ``(amount, "days" | "hours" | "months")``."""
+    store.finish_swap(spark, path, BUCKET[unit])
     lo = shift_instant(as_of, *start_offset)
     hi = shift_instant(as_of, *end_offset)
     span = whole_buckets_inside(lo, hi, unit, tz)
@@ -250,11 +249,10 @@ def refresh_summary(spark: SparkSession, readings: DataFrame, path: str, as_of:
         inside = (F.col(col) >= bucket_literal(first, tz)) & (F.col(col) <= bucket_literal(last, tz))
         fresh = _materialise(fresh.filter(inside))
         stored = read_summary(spark, path, unit, tz)
-        emptied = stored.filter(inside).select(col).distinct().join(fresh.select(col).distinct(), col, "left_anti")
-        if emptied.isEmpty():
-            store.overwrite_partitions(fresh, path, col)
-        else:  # a bucket that lost all its readings has no row that could replace it
-            store.replace_table(_materialise(stored.filter(~inside).unionByName(fresh)), path, col)
+        # A bucket that lost all its readings has no row that could replace it.
+        held = stored.filter(inside).select(col, "_metadata.file_path")
+        store.empty_partitions(held.join(fresh.select(col).distinct(), col, "left_anti"))
+        store.swap_in(fresh, path, col)
     return read_summary(spark, path, unit, tz)
 
 

@@ -7,6 +7,8 @@ partition overwrite) and a reader of a few buckets prunes the rest.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +111,48 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
        .partitionBy(partition_col).parquet(path))
 
 
+def _pending(path: str) -> str:
+    return f"{path.rstrip('/')}_pending"
+
+
+def swap_in(df: DataFrame, path: str, partition_col: str | None = None) -> None:
+    """Replace the partitions present in ``df`` (or a table without partitions)
+    so that a stop at any moment loses nothing.
+
+    The rows are first written whole beside the table. Only then are the old
+    ones replaced, and last the copy is emptied. After a stop in between,
+    :func:`finish_swap` puts the copy in place. ``df`` must not read ``path``."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(_pending(path))
+    _put_in_place(df.sparkSession, path, partition_col)
+
+
+def finish_swap(spark: SparkSession, path: str, partition_col: str | None = None) -> None:
+    """Complete a replacement of ``path`` that was stopped; otherwise do nothing.
+    To be called before the table is read for its next change."""
+    if table_exists(spark, _pending(path)) and not spark.read.parquet(_pending(path)).isEmpty():
+        _put_in_place(spark, path, partition_col)
+
+
+def _put_in_place(spark: SparkSession, path: str, partition_col: str | None) -> None:
+    whole = spark.read.parquet(_pending(path))
+    if partition_col:
+        overwrite_partitions(whole, path, partition_col)
+    else:
+        replace_table(whole, path)
+    spark.createDataFrame([], whole.schema).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").parquet(_pending(path))
+
+
+def empty_partitions(rows: DataFrame) -> None:
+    """Take all rows out of the partitions whose files ``rows`` name in
+    ``file_path``; no other partition is touched."""
+    files = rows.select(F.regexp_replace("file_path", "/[^/]*$", "").alias("folder")).distinct()
+    for r in files.collect():
+        folder = unquote(r.folder)
+        # An empty file keeps the folder readable.
+        rows.sparkSession.read.parquet(folder).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def replace_table(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Drop whatever ``path`` held and write ``df`` in its place."""
     if partition_col:
