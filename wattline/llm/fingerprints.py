@@ -42,9 +42,9 @@ def samples_of(terms: DataFrame, key: list[str], weights: list[str], samples: in
     half = lambda h, right: (F.shiftrightunsigned(h, 32) if right else h.bitwiseAND(F.lit(0xFFFFFFFF))) * 2.0 ** -32 + 2.0 ** -33
     draws = []
     for i in range(each):
-        hashes = [F.xxhash64(F.lit(_SEED + 3 * i + j), "part", "term") for j in range(3)]
-        r, c = (-F.log(half(h, False) * half(h, True)) for h in hashes[:2])
-        b = half(hashes[2], False)
+        hashes = [F.xxhash64(F.lit(_SEED + 2 * i + j), "part", "term") for j in range(2)]
+        r, c = (-F.log(half(h, False) * half(h, True)) for h in hashes)
+        b = half(hashes[0].bitwiseXOR(hashes[1]), True)  # independent of r, and of c
         for w in weights:
             step = F.floor(F.col(w) / r + b)
             # The order of the values in the upper bits, the winner's number in the lower ones.

@@ -76,17 +76,12 @@ def plan_mix(docs: DataFrame, size: Column, source: str = "source", shuffle_on:
                     taken=taken.cast("long"), finish=finish)
 
 
-def first_words(text: Column, words: Column) -> Column:
-    """The text up to the end of its n-th word, white space kept."""
-    pieces = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    return F.array_join(F.slice(pieces, 1, words.cast("int")), "")
-
-
 def mix(docs: DataFrame, text: str = "text", source: str = "source", **options) -> DataFrame:
     """The mixed corpus itself, in order of virtual finish time.
 
     The columns are those of `docs`. A document comes once for each time it is
-    taken whole, and once with its first words if the budget ends within it.
+    taken, always whole: the one that the budget ends in stays if at least half
+    of it fits.
     Any prefix of the result holds the sources in about their proportions.
     """
     planned = plan_mix(docs.select(F.struct(*[column(c) for c in docs.columns]).alias("doc"),
@@ -100,8 +95,6 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", **options)
         F.explode(F.transform(F.sequence(F.lit(0), F.floor((taken - 1) / size).cast("int")),
                               lambda i: F.struct(i.alias("epoch"), F.least(size, taken - i * size).alias("words"))))
         .alias("copy"))
-    words = F.col("copy.words")
-    cut = F.when(words < size, first_words(F.col("doc").getField(text), words)).otherwise(F.col("doc").getField(text))
-    return (copies.withColumn("finish", F.col("finish") + F.col("copy.epoch") * F.col("source_size") / F.col("target"))
+    return (copies.where(2 * F.col("copy.words") >= size).withColumn("finish", F.col("finish") + F.col("copy.epoch") * F.col("source_size") / F.col("target"))
             .orderBy("finish")
-            .select(*[(cut if c == text else F.col("doc").getField(c)).alias(c) for c in docs.columns]))
+            .select(*[F.col("doc").getField(c).alias(c) for c in docs.columns]))

@@ -41,7 +41,7 @@ class WordHashes(dict):
     """A 64-bit hash for each word met."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -84,11 +84,13 @@ def measured(docs: DataFrame, text: str, keep: list[str] | None) -> DataFrame:
                 yield _table(part.column("row"), [len(x) for x in sets], [set_hash(x) for x in sets],
                              [text_hash(t) for t in texts], [parity(x) for x in sets], [None] * len(sets), [None] * len(sets))
             if own and (held > COUNTED or part is None):
-                found, n = np.unique(np.concatenate(own), return_counts=True)
-                found, n = found[n > 2], n[n > 2]
+                every, own, held = np.concatenate(own), [], 0
+                every.sort()
+                # Only what equals its second neighbour occurs more than twice.
+                found, n = np.unique(every[2:][every[2:] == every[:-2]], return_counts=True)
+                n += 2
                 none = [None] * len(n)
                 yield _table(pa.nulls(len(n), kind), none, none, none, none, found.view(np.int64), n)
-                own, held = [], 0
 
     kind = to_arrow_type(rows.schema["row"].dataType)
     return kept(rows.mapInArrow(measure, f"row {rows.schema['row'].dataType.simpleString()}, size long, node long, "
