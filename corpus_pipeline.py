@@ -37,7 +37,7 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The sources in their target proportions, as many words as before in all."""
-    return mixing.mix(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return mixing.mix(docs)
 
 
 def make_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
