@@ -27,12 +27,13 @@ def as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def wall_time(tm: Column | str, tz: str) -> Column:
-    """Local wall time (timestamp_ntz) in ``tz`` of a UTC instant column."""
+def wall_time(tm: Column | str, tz: str | Column) -> Column:
+    """Local wall time (timestamp_ntz) in ``tz`` of a UTC instant column; a
+    column as ``tz`` gives each row its own zone."""
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), as_col(tm).cast("timestamp_ntz"))
 
 
-def bucket(tm: Column | str, unit: str, tz: str | None = None) -> Column:
+def bucket(tm: Column | str, unit: str, tz: str | Column | None = None) -> Column:
     """Start of the ``unit`` bucket holding ``tm``.
 
     With ``tz=None`` the result is a UTC instant (timestamp); otherwise it

@@ -19,6 +19,7 @@ from wattline.functions.periods import (
 from wattline.operators import replica
 from wattline.operators.ids import derive_uid, with_dense_ids
 from wattline.operators.summaries import summarize
+from wattline.plans.meter_list import note_readings
 from wattline.session import checkpoint_root, use_utc
 from wattline.sources import store
 from wattline.sources.payloads import decode_payloads
@@ -99,14 +100,20 @@ def quarantine_rejects(spark: SparkSession, decoded: DataFrame, path: str) -> Da
 
 
 def ingest_payloads(spark: SparkSession, raw: DataFrame, readings_path: str,
-                    quarantine_path: str) -> DataFrame:
+                    quarantine_path: str, meter_list: str | None = None) -> DataFrame:
     """Decode landed payloads, quarantine the bad ones and append one row per
     new ``(meter_id, tm)`` to the readings table (``ingested_at`` is the
-    payload's arrival). Returns the appended rows with their ``seq``."""
+    payload's arrival). Returns the appended rows with their ``seq``.
+
+    ``meter_list`` is the path of a list of known meters to keep current. It
+    learns of the new rows first, so that after a stop the next run, which
+    finds the same rows, completes both."""
     decoded = _materialise(decode_payloads(raw))
     quarantine_rejects(spark, decoded, quarantine_path)
     new = _materialise(new_readings(decoded, read_readings(spark, readings_path)))
     batch = new.select(*INGEST_COLUMNS[:-1], F.col("received_at").alias("ingested_at"))
+    if meter_list:
+        note_readings(spark, batch, meter_list)
     store.append_by_name(spark, batch, readings_path)
     return new.select(*INGEST_COLUMNS)
 

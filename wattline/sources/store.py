@@ -51,13 +51,14 @@ def describe_columns(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 def align_to(batch: DataFrame, schema: T.StructType) -> DataFrame:
     """Reorder and cast ``batch`` to ``schema`` by column name; columns the
-    batch lacks become NULL. A column the table lacks is an error."""
+    batch lacks become NULL. A column the table lacks is an error. What the
+    schema declares of a column in its metadata is kept."""
     unknown = [c for c in batch.columns if c not in schema.fieldNames()]
     if unknown:
         raise ValueError(f"columns not in the table: {', '.join(unknown)}")
     have = set(batch.columns)
     return batch.select(*[
-        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name, metadata=f.metadata)
         for f in schema.fields])
 
 
