@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from wattline.llm import near_duplicates as nd
 
 
@@ -57,3 +59,32 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
 
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_parities_of_long_sets_tell_them_apart():
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64)) for n in (9000, 8000, 40, 30)]
+    near = np.append(sets[0][50:], np.uint64(1))
+    pairs = [(sets[0], sets[1]), (sets[0], near), (sets[2], sets[3]), (sets[3], sets[3])]
+    odd = nd.odd_cells(*[[nd.parity(p[i]) for p in pairs] for i in (0, 1)])
+    differ = np.array([len(np.setxor1d(x, y)) for x, y in pairs])
+    assert (odd <= differ).all() and odd[3] == 0
+    assert odd[0] * 175 > 17000 * 25  # unrelated sets need no comparison of their texts
+
+
+def test_edited_copies_of_one_text_are_not_held_against_each_other(spark, monkeypatch):
+    rng, asked, checked = random.Random(5), [], nd.checked
+    base = [f"word{i}" for i in range(60)]
+    texts = [" ".join(base)]
+    for i in range(300):  # each copy is near the text, but not near most other copies
+        at = rng.randrange(5, 50)
+        texts.append(" ".join([*base[:at], f"edit{i}", f"other{i}", *base[at + 2:]]))
+
+    def counted(pairs, *others):
+        asked.append(pairs.count())
+        return checked(pairs, *others)
+
+    monkeypatch.setattr(nd, "checked", counted)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {r.component_id for r in nd.near_duplicates(docs).collect()} == {0}
+    assert sum(asked) < 10 * len(texts)

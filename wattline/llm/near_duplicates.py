@@ -3,7 +3,9 @@
 Texts are sets of 64-bit hashes of five words. In one order for all sets, rare
 shingles first, two sets that overlap enough share at least l of their first
 n - least overlap + l shingles, for any l. Each set picks its own l by the
-number of candidates its prefix is likely to meet.
+number of candidates its prefix is likely to meet. The least overlap depends on
+both sizes, so each shingle also carries its place in the order: what stands
+too late for the other set's size makes no pair.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -33,7 +35,6 @@ MOST_SHARED = 8
 #: Cost of checking a candidate, in prefix shingles.
 CHECK_COST = 4
 FILTER_BITS = 1 << 24
-PARITY_BITS = 1 << 11
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -107,11 +108,25 @@ def text_hash(text: bytes | None) -> int:
 
 
 def parity(own: np.ndarray) -> bytes:
-    """For each of PARITY_BITS cells whether the set has an odd number of shingles in it.
+    """For each cell whether the set has an odd number of shingles in it.
 
     Two sets differ in at least as many shingles as their parities in bits.
+    There are two to four cells a shingle, a power of two and at least 64.
     """
-    return np.packbits(np.bincount((own & np.uint64(PARITY_BITS - 1)).view(np.int64), minlength=PARITY_BITS) & 1).tobytes()
+    cells = max(64, 2 << max(0, len(own) - 1).bit_length())
+    return np.packbits(np.bincount((own & np.uint64(cells - 1)).view(np.int64), minlength=cells) & 1).tobytes()
+
+
+def odd_cells(one: list[bytes], other: list[bytes]) -> np.ndarray:
+    """In how many cells the parities of each pair differ; the longer one is folded to the other's length."""
+    sizes = np.array([[*map(len, one)], [*map(len, other)]], np.int64).reshape(2, -1)
+    found = np.zeros(len(one), np.int64)
+    for lengths in np.unique(sizes, axis=1).T:
+        here = np.flatnonzero((sizes == lengths[:, None]).all(0))
+        x, y = (np.frombuffer(b"".join([side[i] for i in here]), np.uint64).reshape(len(here), -1, min(lengths) >> 3)
+                for side in (one, other))
+        found[here] = np.bitwise_count(np.bitwise_xor.reduce(x, 1) ^ np.bitwise_xor.reduce(y, 1)).sum(1, dtype=np.int64)
+    return found
 
 
 def frequencies(measured: DataFrame) -> np.ndarray:
@@ -145,24 +160,34 @@ def prefix(own: np.ndarray, cells: np.ndarray) -> tuple[int, np.ndarray]:
     return int(shared[best]), order[:length[best]]
 
 
+def may_share(x: str, y: str) -> Column:
+    """Whether two sets that hold a shingle at these places may link by it.
+
+    Similar sets share at least l of the shingles that come this early in
+    both, l being the smaller `shared` of the two.
+    """
+    sizes, shared = f"({x}.size + {y}.size)", f"least({x}.shared, {y}.shared)"
+    early = [f"{SIMILAR} * {sizes} <= {100 + SIMILAR} * ({z}.size - {z}.place + {shared} - 1)" for z in (x, y)]
+    return F.expr(" and ".join([f"100 * least({x}.size, {y}.size) >= {SIMILAR} * greatest({x}.size, {y}.size)", *early]))
+
+
 def checked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """Those of the pairs (a, b) of set hashes whose sets are similar enough.
 
-    Sizes and parities exclude nearly all others; only texts whose sets still
+    Parities exclude nearly all others; only texts whose sets still
     stand in a pair are moved, one for each set. A bit filter of fixed size
     finds them.
     """
     for end in "ab":
         pairs = pairs.join(nodes.select(*[F.col(c).alias(f"{c}_{end}") for c in ("node", "size", "text_hash", "parity")])
                            .withColumnRenamed(f"node_{end}", end), end)
-    pairs = pairs.where(f"100 * least(size_a, size_b) >= {SIMILAR} * greatest(size_a, size_b)")
 
     def may_link(batches):
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(f"parity_{end}").to_pylist()), np.uint64).reshape(-1, PARITY_BITS >> 6) for end in "ab")
+            odd = odd_cells(*[batch.column(f"parity_{end}").to_pylist() for end in "ab"])
             total = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
             # At the least similarity, the sets differ in (100 - SIMILAR) / (100 + SIMILAR) of their sizes' sum.
-            good = np.bitwise_count(x ^ y).sum(1, dtype=np.int64) * (100 + SIMILAR) <= total * (100 - SIMILAR)
+            good = odd * (100 + SIMILAR) <= total * (100 - SIMILAR)
             yield batch.select(["a", "b", "text_hash_a", "text_hash_b"]).filter(pa.array(good))
 
     pairs = kept(pairs.mapInArrow(may_link, "a long, b long, text_hash_a long, text_hash_b long"))
@@ -204,7 +229,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     No link between different texts is lost, and a group of copies makes no
     pairs of all its members: equal sets are one node; nodes that share a
-    prefix shingle are first held against the smallest of them; then only
+    prefix shingle are first held against the most central of them; then only
     nodes of different components that share enough of their prefixes are
     compared, until every such pair has been.
 
@@ -225,29 +250,41 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             for t in part.column("text").to_pylist():
                 own = shingles(t)
                 if len(own):
-                    found[set_hash(own)] = prefix(own, cells.value)
-            size = [len(p) for _, p in found.values()]
+                    found[set_hash(own)] = len(own), *prefix(own, cells.value)
+            length = np.array([len(p) for _, _, p in found.values()], np.int64)
+            each = [np.repeat(np.array(v, np.int64), length) for v in
+                    ([*found], [size for size, _, _ in found.values()], [n for _, n, _ in found.values()])]
+            place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([*[p for _, p in found.values()], np.zeros(0, np.int64)]), pa.int64()),
-                 pa.array(np.repeat(np.array([*found], np.int64), size)),
-                 pa.array(np.repeat(np.array([n for n, _ in found.values()], np.int32), size))], names=["shingle", "node", "shared"])
+                [pa.array(np.concatenate([*[p for _, _, p in found.values()], np.zeros(0, np.int64)]), pa.int64()),
+                 pa.array(place, pa.int32()), pa.array(each[0]), *[pa.array(v, pa.int32()) for v in each[1:]]], names=["shingle", "place", "node", "size", "shared"])
 
-    postings = docs.select(column(text).cast("binary").alias("text")).mapInArrow(prefixes, "shingle long, node long, shared int")
+    postings = docs.select(column(text).cast("binary").alias("text")).mapInArrow(
+        prefixes, "shingle long, place int, node long, size int, shared int")
     of_shingle = Window.partitionBy("shingle")
-    met = kept(postings.withColumn("centre", F.min("node").over(of_shingle)).withColumn("last", F.max("node").over(of_shingle))
-               .where("centre != last").drop("last").distinct())
+    met = (postings.withColumn("lowest", F.min("node").over(of_shingle)).withColumn("highest", F.max("node").over(of_shingle))
+           .where("lowest != highest").drop("lowest", "highest").distinct())
+    # Where a text and its edited copies meet, the text has fewest rare shingles, so the common ones come earliest in it.
+    own = F.struct("place", "node", "size", "shared")
+    alike = Window.partitionBy("shingle", F.floor(F.log2("size")))
+    met = kept(met.select("shingle", own.alias("own"), F.min(own).over(alike).alias("centre")))
+
+    def enough(pairs: DataFrame, x: str, y: str) -> DataFrame:
+        """Pairs (a, b) of nodes that meet at enough shingles."""
+        return (pairs.groupBy(F.least(f"{x}.node", f"{y}.node").alias("a"), F.greatest(f"{x}.node", f"{y}.node").alias("b"))
+                .agg(F.count("*").alias("common"), F.min(F.least(f"{x}.shared", f"{y}.shared")).alias("shared"))
+                .where("common >= shared").select("a", "b"))
+
     # Pairs that this count leaves out come up again below, unless other links join them.
-    close = (met.where("node != centre").groupBy(F.col("centre").alias("a"), F.col("node").alias("b"))
-             .agg(F.count("*").alias("common"), F.first("shared").alias("shared")).where("common >= shared").select("a", "b"))
-    close = kept(close)
+    close = kept(enough(met.where("own.node != centre.node").where(may_share("own", "centre")), "own", "centre"))
     first = kept(checked(close, nodes, docs, text))
-    placed = met.join(connected(first), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = (met.select("shingle", "own", F.col("own.node").alias("node")).join(connected(first), "node", "left")
+              .select("shingle", "own", F.coalesce("component", "node").alias("component")))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     open_ = placed.join(mixed.select("shingle"), "shingle")
-    across = (open_.alias("x").join(open_.alias("y"), "shingle").where("x.component < y.component")
-              .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-              .agg(F.count("*").alias("common"), F.min(F.least("x.shared", "y.shared")).alias("shared"))
-              .where("common >= shared").select("a", "b").join(close, ["a", "b"], "left_anti"))
+    x, y = (open_.select("shingle", F.col("own").alias(end), F.col("component").alias(f"component_{end}")) for end in "xy")
+    across = enough(x.join(y, "shingle").where("component_x < component_y").where(may_share("x", "y")), "x", "y").join(
+        close, ["a", "b"], "left_anti")
     whole = connected(first.union(checked(across, nodes, docs, text)))
     joined = rows.join(whole, "node", "left").withColumn("group", F.coalesce("component", "node"))
     lowest = joined.where("group is not null").groupBy("group").agg(F.min(F.col("row").getField(doc_id)).alias("lowest"))
