@@ -65,3 +65,13 @@ def test_rare_neighbours_are_learned_from_all_texts(spark, monkeypatch):
         monkeypatch.setattr(scoring, "COMMON_PAIRS", common)
         score = {r.id: r.score for r in scoring.score_texts(asked, docs).collect()}
         assert score[0] > score[1] + 2
+
+
+def test_weight_of_counts_is_learned_from_every_text(spark):
+    docs = spark.range(30_000).selectExpr("id", """case id % 6000 when 7 then 'a quartz window'
+        when 8 then concat('a velvet ', array('river', 'garden', 'morning', 'yellow', 'engine')[cast(id / 6000 as int)])
+        else 'the house and the garden' end as text""")
+    asked = spark.createDataFrame([(0, "a quartz house"), (1, "a velvet house")], "id long, text string")
+    score = {r.id: r.score for r in scoring.score_texts(asked, docs).collect()}
+    # In five texts of 30,000 one word always follows, in five others a different one each time.
+    assert score[1] > score[0] + 2

@@ -77,6 +77,7 @@ class Attention:
         self.query, self.key, self.value = (random.normal(0, s, size).astype(np.float32) for s in (0.1, 0.1, 0.3))
         self.out = np.zeros((WIDTH, self.classes.groups), np.float32)
         self.near = np.zeros(CONTEXT, np.float32)
+        self.moments, self.steps = [(np.zeros_like(t), np.zeros_like(t)) for t in self.trained()], 0
 
     def trained(self) -> list[np.ndarray]:
         return [self.query, self.key, self.value, self.out, self.near]
@@ -95,35 +96,44 @@ class Attention:
         classes += self.direct.take(blocks[:, BLOCK:].ravel(), 0)
         return classes, (query, key, value, weight, total, gathered)
 
-    def train(self, samples: list[np.ndarray], epochs: int = 2, rate: float = 0.01) -> None:
-        """Adam on the class log likelihood of the sampled texts."""
-        blocks, first, target, real = cut_blocks(samples, self.classes)
+    def train(self, texts: list[np.ndarray], epochs: int = 2, rate: float = 0.01) -> np.ndarray:
+        """Adam on the class log likelihood of the texts; a further call goes on from where the last one ended.
+
+        Returns what `log_probabilities` would, of each subword just before it was last learned from.
+        """
+        blocks, first, target, real = cut_blocks(texts, self.classes)
         tables = self.trained()
-        moments = [(np.zeros_like(t), np.zeros_like(t)) for t in tables]
-        random, step = np.random.default_rng(1), 0
+        random, each = np.random.default_rng(1), np.empty(target.shape)
         for _ in range(epochs):
             for part in np.array_split(random.permutation(len(blocks)), max(1, len(blocks) // (4 * BATCH))):
-                step += 1
-                slopes = self.slopes(blocks[part], first[part], target[part].ravel(), real[part].ravel())
-                for table, slope, (mean, square) in zip(tables, slopes, moments):
+                self.steps += 1
+                goal = target[part].ravel()
+                slopes, found = self.slopes(blocks[part], first[part], goal, real[part].ravel())
+                each[part] = (found + self.within[goal]).reshape(-1, BLOCK)
+                for table, slope, (mean, square) in zip(tables, slopes, self.moments):
                     mean += 0.1 * (slope - mean)
                     square += 0.01 * (slope ** 2 - square)
-                    table -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
+                    table -= rate * (mean / (1 - 0.9 ** self.steps)) / (np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-6)
+        return each[real]
 
     def slopes(self, blocks, first, target, real):
+        """Slope of each trained table, and the log probability of each target's class."""
         classes, (query, key, value, weight, total, gathered) = self.forward(blocks, first)
         weight = weight / total
         share = (real / max(1, real.sum())).astype(np.float32)
+        own = np.arange(len(target)), self.classes.group[target]
+        found = classes[own]
         error = np.exp(classes, out=classes)
-        error *= (share / (error @ np.ones(self.classes.groups, np.float32)))[:, None]
-        error[np.arange(len(target)), self.classes.group[target]] -= share
+        sums = error @ np.ones(self.classes.groups, np.float32)
+        error *= (share / sums)[:, None]
+        error[own] -= share
         back = (error @ self.out.T).reshape(gathered.shape)
         of_weight = back @ value.transpose(0, 2, 1)
         of_odds = weight * (of_weight - (weight * of_weight).sum(2, keepdims=True))
         near = np.bincount(np.abs(DISTANCE).ravel(), of_odds.sum(0).ravel() * (DISTANCE >= 0).ravel(), CONTEXT)
         return (self._at(blocks[:, BLOCK:], of_odds @ key), self._at(blocks, of_odds.transpose(0, 2, 1) @ query),
                 self._at(blocks, weight.transpose(0, 2, 1) @ back), gathered.reshape(-1, WIDTH).T @ error,
-                near.astype(np.float32))
+                near.astype(np.float32)), found - np.log(sums)
 
     def _at(self, rows: np.ndarray, slope: np.ndarray) -> np.ndarray:
         flat = slope.reshape(-1, WIDTH)

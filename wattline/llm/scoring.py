@@ -18,22 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.attention import Attention, make_classes
-from wattline.llm.batches import CHUNK_BYTES, annotate, chunks
+from wattline.llm.batches import CHUNK_BYTES, chunks
 from wattline.llm.frames import column, kept
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Texts, and subwords of each, that give attention its start; all texts then train it.
-SAMPLE_TEXTS, SAMPLE_SUBWORDS = 1500, 512
 #: Words whose counts are broadcast; the counts of all others are joined.
 COMMON_WORDS = 1 << 19
 #: Pairs of subwords whose counts are broadcast, at most; the counts of all others are joined.
 COMMON_PAIRS = 1 << 21
 #: Distinct words, and pairs of subwords, held by a task before it passes their counts or subwords on.
 HELD_WORDS, HELD_PAIRS = 200_000, 1 << 20
-#: Step size when all texts train attention; the tasks' results are averaged.
-RATE = 0.002
 END_WORD = b" "
+#: Shares that counts may have beside attention.
+SHARES = 1 / (1 + np.exp(-np.arange(-8, 8.5, 0.5)))
 
 
 class Subwords(dict):
@@ -80,29 +78,6 @@ def words(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-def sample_texts(docs: DataFrame, text: str, path: str) -> tuple[list[np.ndarray], np.ndarray]:
-    """One stretch of subwords from each of about SAMPLE_TEXTS texts.
-
-    Also, for each subword but the stretches' first, how often its whole text
-    has it after the one before, and how often anything after the one before.
-    """
-    share = min(1.0, SAMPLE_TEXTS / max(1, docs.count()))
-    chosen = docs.where(F.abs(F.xxhash64(F.lit(3), column(text)) % 1_000_000) < share * 1_000_000)
-
-    def take(texts):
-        for ids in subwords(path).streams([words(t) for t in texts]):
-            start = hash(len(ids) * 7919) % max(1, len(ids) - SAMPLE_SUBWORDS + 1)
-            first, second = neighbours([ids])
-            _, at, n = np.unique(first << 32 | second, return_inverse=True, return_counts=True)
-            part = slice(start, start + SAMPLE_SUBWORDS - 1)
-            yield ids[start:start + SAMPLE_SUBWORDS], n[at][part], np.bincount(first)[first][part]
-
-    found = annotate(chosen.select(column(text).alias("text")), "text", "ids array<int>, pairs array<int>, firsts array<int>",
-                     lambda texts, _: [*zip(*take(texts))], ["text"]).select("ids", "pairs", "firsts").collect()
-    own = [np.array([r.pairs, r.firsts], np.int64) for r in found]
-    return [np.array(r.ids) for r in found], np.concatenate([*own, np.zeros((2, 0), np.int64)], 1)
-
-
 def neighbours(streams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Every subword that another follows in its text, and the one that follows."""
     stream = np.concatenate([*streams, np.zeros(0, np.int64)]).astype(np.int64)
@@ -165,8 +140,8 @@ def table_of(pairs: DataFrame, vocabulary: int, size: int, cells: Callable) -> n
     return table
 
 
-def fit(pairs: DataFrame, vocabulary: int, samples: list[np.ndarray]) -> tuple[Attention, np.ndarray, np.ndarray]:
-    """Classes and tables from the counts of all pairs, and attention's start from the sample.
+def fit(pairs: DataFrame, vocabulary: int) -> tuple[Attention, np.ndarray, np.ndarray]:
+    """Classes and tables from the counts of all pairs; attention itself is not yet trained.
 
     Also returns how many subwords follow each subword, and how many different ones.
     """
@@ -182,66 +157,79 @@ def fit(pairs: DataFrame, vocabulary: int, samples: list[np.ndarray]) -> tuple[A
     direct = np.log((cells + 5 * overall) / (cells.sum(1, keepdims=True) + 5))
     ids = seen + 0.5
     within = np.log(ids / np.bincount(group, ids, groups)[group])
-    model = Attention(classes, direct.astype(np.float32), within)
-    model.train(samples)
-    return model, follow, kinds
+    return Attention(classes, direct.astype(np.float32), within), follow, kinds
+
+
+def train_on_all(docs: DataFrame, text: str, path: str, model: Attention) -> DataFrame:
+    """Every task trains attention on all its texts; the mean of their tables, by subwords read, is the result.
 
+    Returns for each pair of subwords (cell, n, value): how often it occurs, and
+    the sum of the logarithms of what attention expected before it learned from it.
+    """
+    shared, vocabulary = docs.sparkSession.sparkContext.broadcast(model), subwords(path).end + 1
 
-def train_on_all(docs: DataFrame, text: str, path: str, model: Attention) -> None:
-    """Every task trains attention further on all its texts; the mean of their tables, by subwords read, is the result."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    def rows(cell, n, value):
+        for at in range(0, len(cell), 1 << 17):
+            part = slice(at, at + (1 << 17))
+            yield pa.RecordBatch.from_arrays([pa.array(cell[part]), pa.array(n[part]), pa.array(value[part])], names=["cell", "n", "value"])
 
-    def rows(tables, n):
-        return pa.RecordBatch.from_arrays([pa.array([tables.tobytes()], pa.binary()), pa.array([n], pa.int64())], names=["tables", "n"])
+    def pair_rows(pairs, logs):
+        found, at, n = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
+        return rows(found, n, np.bincount(at, np.concatenate(logs), len(found)))
 
     def train(batches):
-        own, n = deepcopy(shared.value), 0
+        own, read, held, pairs, logs = deepcopy(shared.value), 0, 0, [], []
         for part in chunks(batches, CHUNK_BYTES):
             streams = subwords(path).streams([words(t) for t in part.column("text").to_pylist()])
-            own.train(streams, epochs=1, rate=RATE)
-            n += sum(map(len, streams))
-        if n:
-            yield rows(np.concatenate([t.ravel() for t in own.trained()]).astype(float) * n, n)
-
-    def add(batches):
-        total, n = 0.0, 0
-        for batch in batches:
-            for tables, read in zip(batch.column("tables"), batch.column("n").to_pylist()):
-                total, n = total + np.frombuffer(tables.as_py()), n + read
-        if n:
-            yield rows(total, n)
-
-    kind = "tables binary, n long"
-    sums = (docs.select(column(text).cast("binary").alias("text")).mapInArrow(train, kind)
-            .repartition(16).mapInArrow(add, kind).collect())
-    if sums:
-        mean = sum(np.frombuffer(r.tables) for r in sums) / sum(r.n for r in sums)
+            logs.append(own.train(streams, epochs=1))
+            first, second = neighbours(streams)
+            pairs.append(first * vocabulary + second)
+            read += len(first)
+            held += len(first)
+            if held > HELD_PAIRS:
+                yield from pair_rows(pairs, logs)
+                held, pairs, logs = 0, [], []
+        if pairs:
+            yield from pair_rows(pairs, logs)
+        if read:
+            # Cells below 0 are the entries of the tables.
+            entries = np.concatenate([t.ravel() for t in own.trained()]).astype(float)
+            yield from rows(-1 - np.arange(len(entries)), np.full(len(entries), read), entries * read)
+
+    sums = kept(docs.select(column(text).cast("binary").alias("text")).mapInArrow(train, "cell long, n long, value double")
+                .groupBy("cell").agg(F.sum("n").alias("n"), F.sum("value").alias("value")))
+    mean = sums.where("cell < 0").select("cell", (F.col("value") / F.col("n")).alias("mean")).toArrow().sort_by([("cell", "descending")])
+    if len(mean):
         own = model.trained()
-        for table, part in zip(own, np.split(mean, np.cumsum([t.size for t in own])[:-1])):
+        for table, part in zip(own, np.split(mean["mean"].to_numpy(), np.cumsum([t.size for t in own])[:-1])):
             table[:] = part.reshape(table.shape)
+    return sums.where("cell >= 0")
 
 
-def attention_weight(pairs: DataFrame, model: Attention, samples: list[np.ndarray], own: np.ndarray,
-                     follow: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+def attention_weight(expected: DataFrame, follow: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """For each subword, how many followers attention's expectation stands for beside those counted.
 
-    Subwords are alike if their followers occur equally often on average. For
-    each such class, expectation maximisation finds the share of the counts
-    that suits the sampled texts best, each held against the other texts only.
+    Subwords are alike if their followers occur equally often on average. Each
+    such class takes, of SHARES, the share of the counts that suits all
+    training texts best, every occurrence held against the others only.
     """
-    first, second = neighbours(samples)
-    pair = first * len(follow) + second
-    asked = pairs.sparkSession.createDataFrame(pa.table({"cell": np.unique(pair)}))
-    met = pairs.join(F.broadcast(asked), "cell").select("cell", "n").toArrow().sort_by("cell")
-    n = met["n"].to_numpy()[np.searchsorted(met["cell"].to_numpy(), pair)]
-    counted = np.maximum(n - own[0], 0) / np.maximum(follow[first] - own[1], 1)
-    expected = np.exp(model.log_probabilities(samples))
     alike = (2 * np.log2(np.maximum(follow, 1) / np.maximum(kinds, 1))).astype(int)
-    here, share = alike[first], np.full(alike.max() + 1, 0.5)
-    for _ in range(30):
-        of_counts = share[here] * counted
-        part = of_counts / (of_counts + (1 - share[here]) * expected)
-        share = (np.bincount(here, part, len(share)) + 0.5) / (np.bincount(here, minlength=len(share)) + 1)
+    size = alike.max() + 1
+
+    def gains(batches):
+        total = np.zeros((len(SHARES), size))
+        for batch in batches:
+            n, first = batch.column("n").to_numpy(), batch.column("cell").to_numpy() // len(follow)
+            counted = (n - 1) / np.maximum(follow[first] - 1, 1)
+            expectation = np.exp(batch.column("value").to_numpy() / n)
+            for own, share in zip(total, SHARES):
+                own += np.bincount(alike[first], n * np.log(share * counted + (1 - share) * expectation), size)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["at", "gain"])
+
+    found = expected.mapInArrow(gains, "at long, gain double").groupBy("at").agg(F.sum("gain").alias("gain")).toArrow()
+    total = np.zeros(len(SHARES) * size)
+    total[found["at"].to_numpy()] = found["gain"].to_numpy()
+    share = SHARES[total.reshape(-1, size).argmax(0)]
     return np.where(follow > 0, (1 / share[alike] - 1) * follow, 1.0)
 
 
@@ -265,9 +253,10 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, text: str = "text", keep
     The model reads lower-case words between ASCII white space as byte-level
     subwords and then the end of the text; each is predicted once. Its chance
     joins how often it followed the subword before it in all training texts
-    with what attention expects from up to 63 subwords before it. `n_tokens` counts words and the end, `n_known`
-    those seen in training, `train_tokens` all in training; `base_score` is
-    the text's probability under add-one word frequencies. A null text is
+    with what attention expects from up to 63 subwords before it. All
+    training texts also decide how much each of the two counts. `n_tokens` counts words and the end,
+    `n_known` those seen in training, `train_tokens` all in training;
+    `base_score` is the text's probability under add-one word frequencies. A null text is
     empty: its one token is the end. Rows come back one for one, repeated ones
     too; columns of the new names are replaced. With nothing to learn from,
     base_score is 0 and the model is close to uniform.
@@ -279,10 +268,8 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, text: str = "text", keep
     vocabulary = subwords(path).end + 1
     counts = corpus_counts(learn_from, text, path)
     pairs = counts.where("cell >= 0")
-    samples, own = sample_texts(learn_from, text, path)
-    model, follow, kinds = fit(pairs, vocabulary, samples)
-    train_on_all(learn_from, text, path, model)
-    weight = attention_weight(pairs, model, samples, own, follow, kinds)
+    model, follow, kinds = fit(pairs, vocabulary)
+    weight = attention_weight(train_on_all(learn_from, text, path, model), follow, kinds)
     word_counts = counts.where("cell < 0").select("word", F.col("n").alias("seen"))
     total, distinct = word_counts.select(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
     common = word_counts.where(F.col("seen") * COMMON_WORDS >= total).toArrow()
