@@ -117,12 +117,13 @@ def with_next(sliced: DataFrame, key: str, ties: str, value: str) -> DataFrame:
     row that follows in (key, ties) order; the first row follows the last.
 
     Rows move once, by slice. A slice's last row gets the head of the next
-    slice, from a table with one row per slice.
+    slice, from a table with one row per slice. All columns take part in the
+    search for heads, as Spark uses a shuffle again only if it has the same ones.
     """
     order = Window.partitionBy("slice").orderBy(key, ties)
     least = F.broadcast(sliced.groupBy("slice").agg(F.min(key).alias(key)))
     heads = sliced.join(least, ["slice", key]).groupBy("slice").agg(
-        F.min_by(F.struct(value), F.struct(F.col(ties).alias("ties")))[value].alias("head"))
+        F.min_by(F.struct(value), F.struct(F.col(ties).alias("ties"), *[column(c) for c in sliced.columns if c != ties]))[value].alias("head"))
     slices = Window.partitionBy(F.lit(0)).orderBy("slice")
     after = heads.select("slice", F.coalesce(F.lead("head").over(slices), F.first("head").over(slices)).alias("head"))
     return (sliced.withColumn("place", F.row_number().over(order)).withColumn("next", F.lead(value).over(order))
