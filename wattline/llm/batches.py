@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from wattline.llm.frames import column, unpacked
 
 #: Bytes of text handled at once; one longer text is a chunk of its own.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
