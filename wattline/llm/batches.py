@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from wattline.llm.frames import column, unpacked
 
@@ -38,13 +38,19 @@ def annotate(docs: DataFrame, text: str, fields: str, work: Callable, keep: list
     `work` gets the texts of a chunk as UTF-8 bytes, None for null, and the
     rows as an Arrow struct array; it returns one sequence for each field.
     """
-    new = StructType.fromDDL(fields)
-    rows = docs.select(F.struct(*[column(c) for c in keep or docs.columns]).alias("row"),
-                       column(text).cast("binary").alias("text"))
+    new, kept = StructType.fromDDL(fields), keep or docs.columns
+    row = F.struct(*[column(c) for c in kept]).alias("row")
+    # A text that the rows hold anyway is not sent beside them again.
+    inside = kept.index(text) if text in kept and docs.schema[text].dataType == StringType() else None
+    rows = docs.select(row) if inside is not None else docs.select(row, column(text).cast("binary").alias("text"))
     types = [to_arrow_type(f.dataType) for f in new]
 
+    def with_text(batch):
+        own = batch.column("row")
+        return pa.RecordBatch.from_arrays([own, own.field(inside).cast(pa.binary())], names=["row", "text"])
+
     def run(batches):
-        for part in chunks(batches, most):
+        for part in chunks(batches if inside is None else map(with_text, batches), most):
             found = work(part.column("text").to_pylist(), part.column("row"))
             yield pa.RecordBatch.from_arrays(
                 [part.column("row"), *[pa.array(v, type=t) for v, t in zip(found, types, strict=True)]],

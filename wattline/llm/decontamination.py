@@ -15,7 +15,7 @@ from wattline.llm.frames import column
 
 WINDOW = 13
 #: Bytes of text in a shard, which gets an index of its own.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 #: Bytes of benchmark text searched for in one pass over the corpus.
 BLOCK_BYTES = 16 << 20
 #: A suffix position is kept for every so many symbols of the text.
