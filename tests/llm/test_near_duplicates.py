@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from wattline.llm import near_duplicates as nd
 
@@ -88,3 +89,23 @@ def test_edited_copies_of_one_text_are_not_held_against_each_other(spark, monkey
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     assert {r.component_id for r in nd.near_duplicates(docs).collect()} == {0}
     assert sum(asked) < 10 * len(texts)
+
+
+def test_copies_with_too_many_edits_to_link_make_few_pairs(spark, monkeypatch):
+    rng, met, may_share = random.Random(6), spark.sparkContext.accumulator(0), nd.may_share
+    base, texts = [f"word{i}" for i in range(150)], []
+    for i in range(200):  # five edits far apart change 25 of 146 shingles
+        copy = base[:]
+        for part in range(5):
+            copy[30 * part + rng.randrange(5, 25)] = f"edit{i}-{part}"
+        texts.append(" ".join(copy))
+
+    def count(one, other):
+        met.add(1)
+        return True
+
+    monkeypatch.setattr(nd, "may_share", lambda x, y, *more: may_share(x, y, *more) & F.udf(count, "boolean")(f"{x}.node", f"{y}.node"))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in nd.near_duplicates(docs).collect())
+    assert got == by_hand([*enumerate(texts)])
+    assert met.value < 50 * len(texts)

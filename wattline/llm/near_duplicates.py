@@ -30,7 +30,7 @@ SIMILAR = 75
 FREQUENT = 1 << 20
 CELLS_SHIFT = np.uint64(64 - 22)
 #: Shingles that a task counts together.
-COUNTED = 1 << 22
+COUNTED = 1 << 21
 MOST_SHARED = 8
 #: Cost of checking a candidate, in prefix shingles.
 CHECK_COST = 4
@@ -160,17 +160,28 @@ def prefix(own: np.ndarray, cells: np.ndarray) -> tuple[int, np.ndarray]:
     return int(shared[best]), order[:length[best]]
 
 
-def may_share(x: str, y: str) -> Column:
+def may_share(x: str, y: str, shared: str) -> Column:
     """Whether two sets that hold a shingle at these places may link by it.
 
-    Similar sets share at least l of the shingles that come this early in
-    both, l being the smaller `shared` of the two.
+    Similar sets share at least `shared` of the shingles that come this early
+    in both, whatever number that is.
     """
-    sizes, shared = f"({x}.size + {y}.size)", f"least({x}.shared, {y}.shared)"
+    sizes = f"({x}.size + {y}.size)"
     early = [f"{SIMILAR} * {sizes} <= {100 + SIMILAR} * ({z}.size - {z}.place + {shared} - 1)" for z in (x, y)]
     return F.expr(" and ".join([f"100 * least({x}.size, {y}.size) >= {SIMILAR} * greatest({x}.size, {y}.size)", *early]))
 
 
+def share_enough(pairs: DataFrame, postings: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) of nodes that share as many early shingles as the smaller `shared` of the two asks for."""
+    prefixes = postings.groupBy("own.node").agg(F.first("own.size").alias("size"), F.first("own.shared").alias("shared"),
+                                                F.collect_list(F.struct("shingle", "own.place")).alias("prefix"))
+    for end in "ab":
+        pairs = pairs.join(prefixes.select(F.col("node").alias(end), F.struct("size", "shared", "prefix").alias(f"of_{end}")), end)
+    early = [f"""transform(filter({z}.prefix, s -> {SIMILAR} * (of_a.size + of_b.size) <= {100 + SIMILAR} *
+                 ({z}.size - s.place + least(of_a.shared, of_b.shared) - 1)), s -> s.shingle)""" for z in ("of_a", "of_b")]
+    return pairs.where(f"size(array_intersect({early[0]}, {early[1]})) >= least(of_a.shared, of_b.shared)").select("a", "b")
+
+
 def checked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """Those of the pairs (a, b) of set hashes whose sets are similar enough.
 
@@ -269,22 +280,24 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     alike = Window.partitionBy("shingle", F.floor(F.log2("size")))
     met = kept(met.select("shingle", own.alias("own"), F.min(own).over(alike).alias("centre")))
 
-    def enough(pairs: DataFrame, x: str, y: str) -> DataFrame:
-        """Pairs (a, b) of nodes that meet at enough shingles."""
-        return (pairs.groupBy(F.least(f"{x}.node", f"{y}.node").alias("a"), F.greatest(f"{x}.node", f"{y}.node").alias("b"))
-                .agg(F.count("*").alias("common"), F.min(F.least(f"{x}.shared", f"{y}.shared")).alias("shared"))
-                .where("common >= shared").select("a", "b"))
-
     # Pairs that this count leaves out come up again below, unless other links join them.
-    close = kept(enough(met.where("own.node != centre.node").where(may_share("own", "centre")), "own", "centre"))
+    node, other = F.col("own.node"), F.col("centre.node")
+    close = kept(met.where(node != other).where(may_share("own", "centre", "least(own.shared, centre.shared)"))
+                 .groupBy(F.least(node, other).alias("a"), F.greatest(node, other).alias("b"))
+                 .agg(F.count("*").alias("common"), F.min(F.least("own.shared", "centre.shared")).alias("shared"))
+                 .where("common >= shared").select("a", "b"))
     first = kept(checked(close, nodes, docs, text))
     placed = (met.select("shingle", "own", F.col("own.node").alias("node")).join(connected(first), "node", "left")
               .select("shingle", "own", F.coalesce("component", "node").alias("component")))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     open_ = placed.join(mixed.select("shingle"), "shingle")
     x, y = (open_.select("shingle", F.col("own").alias(end), F.col("component").alias(f"component_{end}")) for end in "xy")
-    across = enough(x.join(y, "shingle").where("component_x < component_y").where(may_share("x", "y")), "x", "y").join(
-        close, ["a", "b"], "left_anti")
+    # Copies with too many edits of their own to link with the others hold what all have in common too late to share one
+    # shingle, though early enough to share several: asking for one first keeps a large group from making all its pairs.
+    across = (x.join(y, "shingle").where("component_x < component_y").where(may_share("x", "y", "1"))
+              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+              .join(close, ["a", "b"], "left_anti"))
+    across = share_enough(across, open_)
     whole = connected(first.union(checked(across, nodes, docs, text)))
     joined = rows.join(whole, "node", "left").withColumn("group", F.coalesce("component", "node"))
     lowest = joined.where("group is not null").groupBy("group").agg(F.min(F.col("row").getField(doc_id)).alias("lowest"))
