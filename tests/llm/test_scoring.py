@@ -1,9 +1,11 @@
 """Text probabilities: the word baseline by hand, the model against it, odd texts."""
 
 import math
+import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from wattline.llm import attention, queries, scoring
 
@@ -53,6 +55,17 @@ def test_probabilities_do_not_depend_on_neighbours_and_add_up():
     assert np.isclose(sum(10 ** (x - model.log_probability([texts[1][:40]])[0]) for x in each), 1, atol=1e-3)
 
 
+def test_words_encoded_together_equal_each_on_its_own():
+    # Made-up text with odd white space and broken UTF-8.
+    texts = [None, b"", b" ", b"A  B\tc\x0bd\x1ce a", b"x\xc2\xa0 \xc2\xa0y \xc2\xa0 z", b"\xff\xe2\x82 \xe2\x82\xac\xe2 ok", b"It's 12,3"]
+    bpe = scoring.Subwords(os.path.join(os.environ["TOKENIZER_DIR"], scoring.RANKS))
+    for part in (texts, texts[:4], texts[3:], []):
+        found = bpe.streams(*scoring.words(pa.array(part, pa.binary())))
+        want = [[bpe.end, *(i for w in (t or b"").lower().split() for i in bpe.bpe.encode_ordinary(" " + w.decode("utf-8", "replace"))), bpe.end]
+                for t in part]
+        assert [s.tolist() for s in found] == want
+
+
 def test_attention_helps_on_held_out_documents(spark, data_root):
     found = queries.text_probabilities(spark, data_root("sf0.1")).where("held_out").groupBy().sum("score", "base_score").first()
     assert found[0] > 0.98 * found[1]

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections import Counter
 from collections.abc import Callable
 from copy import deepcopy
 from functools import cache
-from itertools import chain
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +44,8 @@ class Subwords(dict):
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self.bpe = tiktoken.Encoding("subwords", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.end = max(ranks.values()) + 1
+        self.opens = np.zeros(self.end, bool)
+        self.opens[[i for subword, i in ranks.items() if subword.startswith(b" ")]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -49,23 +53,34 @@ class Subwords(dict):
         self.ids, self.starts = array("i", [self.end]), array("q", [0, 1])
         self[END_WORD] = 0
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        self.ids.extend(self.bpe.encode_ordinary(" " + word.decode("utf-8", "replace")))
-        self.starts.append(len(self.ids))
-        return number
-
-    def streams(self, texts: list[list[bytes]]) -> list[np.ndarray]:
-        """Of each text: end mark, the words' subwords, end mark."""
+    def learn(self, new: list[bytes]) -> None:
+        """Number the words; each is encoded with a space before it."""
+        self.update(zip(new, range(len(self), len(self) + len(new))))
+        joined = (b" " + b" ".join(new)).decode("utf-8", "replace")
+        if re.search(r"[^\S ]", joined):  # Other white space could join the spaces between words.
+            each = self.bpe.encode_ordinary_batch([" " + w.decode("utf-8", "replace") for w in new], num_threads=1)
+            ids, size = np.concatenate(each), np.array([len(e) for e in each])
+        else:
+            ids = np.array(self.bpe.encode_ordinary(joined))
+            size = np.diff(np.append(np.flatnonzero(self.opens[ids]), len(ids)))
+        self.starts.frombytes((len(self.ids) + np.cumsum(size)).astype(np.int64).tobytes())
+        self.ids.frombytes(ids.astype(np.int32).tobytes())
+
+    def streams(self, distinct: list[bytes], place: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
+        """Of each text, as `words` gives them: end mark, the words' subwords, end mark."""
         if len(self) > HELD_WORDS:
             self.forget()
-        framed = chain.from_iterable(chain((END_WORD,), t, (END_WORD,)) for t in texts)
-        number = np.fromiter(map(self.__getitem__, framed), np.int64)
+        number = np.fromiter(map(self.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            number[new] = len(self) + np.arange(len(new))
+            self.learn([distinct[i] for i in new.tolist()])
+        number = number[place]
         starts = np.array(self.starts)
-        size = (starts[1:] - starts[:-1])[number]
-        ends = np.cumsum(size)
-        ids = np.array(self.ids)[np.repeat(starts[number] - ends + size, size) + np.arange(size.sum())]
-        return np.split(ids, ends[np.cumsum([len(t) + 2 for t in texts])[:-1] - 1]) if texts else []
+        long = (starts[1:] - starts[:-1])[number]
+        ends = np.cumsum(long)
+        ids = np.array(self.ids)[np.repeat(starts[number] - ends + long, long) + np.arange(long.sum())]
+        return np.split(ids, ends[np.cumsum(size)[:-1] - 1]) if len(size) else []
 
 
 @cache
@@ -73,9 +88,19 @@ def subwords(path: str) -> Subwords:
     return Subwords(path)
 
 
-def words(text: bytes | None) -> list[bytes]:
-    """Words between ASCII white space, A-Z in lower case."""
-    return (text or b"").lower().split()
+def words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words between ASCII white space, A-Z in lower case, the first of them END_WORD.
+
+    Also the place among these of every word, all texts in a row, each between
+    two end marks; and how many words and marks each text has.
+    """
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, b"").view(pa.string())))
+    found, owner = parts.flatten().view(pa.binary()), pc.list_parent_indices(parts).to_numpy()
+    real = pc.binary_length(found).to_numpy() > 0
+    coded, owner = found.filter(pa.array(real)).dictionary_encode(), owner[real]
+    place = np.zeros(len(owner) + 2 * len(texts), np.int64)
+    place[np.arange(len(owner)) + 2 * owner + 1] = coded.indices.to_numpy() + 1
+    return [END_WORD, *coded.dictionary.to_numpy(zero_copy_only=False).tolist()], place, np.bincount(owner, minlength=len(texts)) + 2
 
 
 def neighbours(streams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -106,10 +131,11 @@ def corpus_counts(docs: DataFrame, text: str, path: str) -> DataFrame:
                                                   pa.array(n[part])], names=["word", "cell", "n"])
 
         for part in chunks(batches, CHUNK_BYTES):
-            split = [words(t) for t in part.column("text").to_pylist()]
-            seen.update(chain.from_iterable(split))
-            seen[END_WORD] += len(split)
-            first, second = neighbours(bpe.streams(split))
+            distinct, place, size = words(part.column("text"))
+            n = np.bincount(place, minlength=len(distinct))
+            n[0] -= len(size)
+            seen.update(dict(zip(distinct, n.tolist())))
+            first, second = neighbours(bpe.streams(distinct, place, size))
             pairs.append(first * (bpe.end + 1) + second)
             held += len(first)
             if len(seen) > HELD_WORDS:
@@ -180,7 +206,7 @@ def train_on_all(docs: DataFrame, text: str, path: str, model: Attention) -> Dat
     def train(batches):
         own, read, held, pairs, logs = deepcopy(shared.value), 0, 0, [], []
         for part in chunks(batches, CHUNK_BYTES):
-            streams = subwords(path).streams([words(t) for t in part.column("text").to_pylist()])
+            streams = subwords(path).streams(*words(part.column("text")))
             logs.append(own.train(streams, epochs=1))
             first, second = neighbours(streams)
             pairs.append(first * vocabulary + second)
@@ -286,38 +312,38 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, text: str = "text", keep
         model, known, seen, often, often_n, follow, weight = shared.value
         bpe, logs = subwords(path), dict(zip(known, np.log10(seen + 1.0).tolist()))
         for part in chunks(batches, CHUNK_BYTES):
-            split = [words(t) for t in part.column("text").to_pylist()]
-            streams = bpe.streams(split)
+            distinct, place, size = words(part.column("text"))
+            streams = bpe.streams(distinct, place, size)
             first, second = neighbours(streams)
             pair, owner = first * vocabulary + second, np.repeat(np.arange(len(streams)), [len(s) - 1 for s in streams])
             expected = weight[first] * np.exp(model.log_probabilities(streams))
-            at = np.searchsorted(often, pair)
-            here = often[at] == pair
-            each = np.where(here, np.log10(often_n[at] + expected), 0) - np.log10(follow[first] + weight[first])
+            met, own = np.unique(pair, return_inverse=True)
+            at = np.searchsorted(often, met)
+            n = np.where(often[at] == met, often_n[at], 0)[own]
+            here = n > 0
+            each = np.where(here, np.log10(n + expected), 0) - np.log10(follow[first] + weight[first])
             scores = np.bincount(owner, each, len(streams))
             far = np.flatnonzero(~here)
-            ids, word, n, tokens, n_known, base = [], [], [], [], [], []
-            for i, own in zip(part.column("id").to_pylist(), split):
-                own.append(END_WORD)
-                found = [logs.get(w) for w in own]
-                rare = Counter(w for w, x in zip(own, found) if x is None)
-                tokens.append(len(own))
-                n_known.append(len(own) - rare.total())
-                base.append(sum(x for x in found if x is not None))
-                ids += [i] * len(rare)
-                word += rare
-                n += rare.values()
+            log = np.fromiter(map(logs.get, distinct, repeat(np.nan)), float, len(distinct))
+            # Every word, and the end mark after each text.
+            word, text = np.delete(place, np.cumsum(size) - size), np.repeat(np.arange(len(size)), size - 1)
+            log = log[word]
+            known = ~np.isnan(log)
+            n_known, base = np.bincount(text[known], minlength=len(size)), np.bincount(text[known], log[known], len(size))
+            rare, n = np.unique(text[~known] * len(distinct) + word[~known], return_counts=True)
             own_ids = part.column("id").to_numpy()
-            none = len(ids) + len(far)
+            none = len(rare) + len(far)
+            spread = pa.repeat(pa.scalar(b" ", pa.binary()), len(size))
+            rare_words = pa.array(distinct, pa.binary()).take(pa.array(rare % len(distinct)))
             filled = lambda values, kind: pa.concat_arrays([pa.array(values, kind), pa.nulls(none, kind)])
             # No word is a space: such keys spread the texts' own rows and match no count.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([own_ids, np.array(ids, np.int64), own_ids[owner[far]]])),
-                 pa.concat_arrays([pa.array([b" "] * len(split) + word, pa.binary()), pa.repeat(pa.scalar(b"", pa.binary()), len(far))]),
-                 pa.array(np.concatenate([own_ids, np.full(len(ids), -1), pair[far]])),
-                 pa.array(np.concatenate([np.zeros(len(split), np.int64), np.array(n, np.int64), np.zeros(len(far), np.int64)])),
-                 pa.concat_arrays([pa.nulls(len(split) + len(ids), pa.float64()), pa.array(expected[far])]),
-                 filled(tokens, pa.int64()), filled(n_known, pa.int64()), filled(base, pa.float64()), filled(scores, pa.float64()),
+                [pa.array(np.concatenate([own_ids, own_ids[rare // len(distinct)], own_ids[owner[far]]])),
+                 pa.concat_arrays([spread, rare_words, pa.repeat(pa.scalar(b"", pa.binary()), len(far))]),
+                 pa.array(np.concatenate([own_ids, np.full(len(rare), -1), pair[far]])),
+                 pa.array(np.concatenate([np.zeros(len(size), np.int64), n, np.zeros(len(far), np.int64)])),
+                 pa.concat_arrays([pa.nulls(len(size) + len(rare), pa.float64()), pa.array(expected[far])]),
+                 filled(size - 1, pa.int64()), filled(n_known, pa.int64()), filled(base, pa.float64()), filled(scores, pa.float64()),
                  pa.concat_arrays([part.column("row"), pa.nulls(none, part.column("row").type)])],
                 names=["id", "word", "cell", "n", "expected", "tokens", "known", "base", "score", "row"])
 
